@@ -70,7 +70,7 @@ class BarStore:
         schema = schemas.SCHEMAS["bars_30m" if name == "bars_30m" else name]
         if not self.exists(name):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(self.path(name))
+        df = self.spark.read.schema(schema).parquet(self.path(name))
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def _prepare(self, name: str, df: DataFrame) -> DataFrame:

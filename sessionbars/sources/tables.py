@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
+    df = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
     if schema is not None:
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     return df
