@@ -7,8 +7,9 @@ import zoneinfo
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Leading / trailing white space, Unicode included (the ASCII separators 0x1c-0x1f too).
-_EDGE_WS = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+# Every character Python's str.strip() treats as white space (tabs, Unicode spaces,
+# line and paragraph separators, and the ASCII separators 0x1c-0x1f).
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 # Decimal number: optional sign, digits with optional fraction or a leading-point
 # fraction, optional exponent. No thousands separators, no nan / inf words.
@@ -27,7 +28,7 @@ MAX_EPOCH_SECONDS = 253402300799
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space (tabs and Unicode spaces too)."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return F.trim(c, F.lit(WHITESPACE))
 
 
 def is_blank(c: Column) -> Column:

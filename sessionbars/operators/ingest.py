@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from sessionbars.functions import calendar as cal
 from sessionbars.functions import text
+from sessionbars.sources.store import cut_lineage
+from sessionbars.sources.tables import spread
 
 POLICIES = ("skip", "overwrite")
 
@@ -220,14 +222,14 @@ def reject_report(scan: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def reject_counts(bar_loads: DataFrame, load_rows: DataFrame, scan: DataFrame, parsed: DataFrame,
-                  first_n: int = 10, bucket_lines: int = 1024) -> DataFrame:
+                  first_n: int = 10, bucket_lines: int = 1024, checked: DataFrame | None = None) -> DataFrame:
     """Read, accepted and rejected records per load, and the first issues of loads with nothing usable.
 
     The first issues of a load come from line buckets: each bucket keeps its `first_n`
     lowest rejected lines, and only the lowest buckets holding the first `first_n`
     rejects are merged, so no task ever holds a whole load's rejects.
     """
-    checked = _checked_records(scan, parsed)
+    checked = checked if checked is not None else _checked_records(scan, parsed)
     heads = header_resolve(bar_loads).where(F.col("missing") == "").select("load_id")
     read = load_rows.groupBy("load_id").agg(F.count(F.lit(1)).alias("row_count_read"))
     per_load = checked.groupBy("load_id").agg(
@@ -340,7 +342,7 @@ class LoadChecks:
     def __init__(self, spark: SparkSession, bar_loads: DataFrame, load_rows: DataFrame):
         self.spark = spark
         self.bar_loads = bar_loads
-        self.load_rows = load_rows
+        self.load_rows = spread(load_rows)
 
     @cached_property
     def zones(self) -> list[str]:
@@ -358,13 +360,18 @@ class LoadChecks:
     def parsed(self) -> DataFrame:
         return parse_timestamps(self.scan, self.bar_loads, self.zones)
 
+    @cached_property
+    def checked(self) -> DataFrame:
+        """Every scanned record with its parsed fields and reason, computed once for all consumers."""
+        return cut_lineage(_checked_records(self.scan, self.parsed))
+
     @cached_property
     def accepted(self) -> DataFrame:
-        return validate_bars(self.scan, self.parsed)
+        return self.checked.where(F.col("reason").isNull()).drop("reason")
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return reject_report(self.scan, self.parsed)
+        return self.checked.where(F.col("reason").isNotNull()).select("load_id", "line", "reason")
 
     @cached_property
     def cadence(self) -> DataFrame:
@@ -372,10 +379,10 @@ class LoadChecks:
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        return load_outcomes(self.bar_loads, self.preflight, self.accepted, self.cadence)
+        return cut_lineage(load_outcomes(self.bar_loads, self.preflight, self.accepted, self.cadence))
 
     def reject_counts(self) -> DataFrame:
-        return reject_counts(self.bar_loads, self.load_rows, self.scan, self.parsed)
+        return reject_counts(self.bar_loads, self.load_rows, self.scan, self.parsed, checked=self.checked)
 
     def localized(self) -> DataFrame:
         return localize_to_utc(self.parsed, self.bar_loads, self.zones)

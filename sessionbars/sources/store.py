@@ -16,6 +16,7 @@ rerun after a stop between writes repeats the same writes.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +29,28 @@ MONTH = "trading_month"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (`spark.checkpoint.dir`)."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names for checkpoints (`spark.checkpoint.dir`).
+
+    Only a local-mode session without one gets a fresh folder of its own; on a
+    cluster the setting is required, since a machine-local folder is not shared.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running store jobs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running store jobs")
+        d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return d
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise a frame that several later jobs read, in the session's checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_scratch_dir(spark: SparkSession, prefix: str) -> str:
     """A fresh folder under the checkpoint root, named uniquely for this run."""
     return os.path.join(checkpoint_root(spark), f"{prefix}-{uuid.uuid4().hex}")

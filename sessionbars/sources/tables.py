@@ -56,3 +56,14 @@ def load_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def time_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "time_windows")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the session's parallelism.
+
+    A table stored as one small file (one row group) is read by one task, and the
+    per-record parsing that follows would then use one core. Large tables already
+    split into many partitions and are returned unchanged, without a shuffle.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
