@@ -46,9 +46,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a frame that several later jobs read, in the session's checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise a frame that several later jobs read, as Parquet in the checkpoint folder.
+
+    Written once and read back with its schema, so the plan that built it runs one
+    time (an RDD checkpoint would run it twice without a cache) and later readers
+    prune columns and push filters into the scan.
+    """
+    spark = df.sparkSession
+    path = new_scratch_dir(spark, "frame")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def new_scratch_dir(spark: SparkSession, prefix: str) -> str:

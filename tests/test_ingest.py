@@ -24,6 +24,7 @@ T0 = datetime.datetime(2025, 1, 1)
 
 
 def test_header_synonyms_and_missing(spark):
+    # Submitted loads made up for the test.
     loads = _loads(spark, [
         (1, "a.csv", "ES", "America/Chicago", "skip", T0, HEADER),
         (2, "b.csv", "ES", "America/Chicago", "skip", T0, ["datetime", "open", "high", "low", "close", "volume"]),
@@ -49,6 +50,7 @@ def test_preflight_reasons(spark):
 
 
 def test_time_formats_and_rejections(spark):
+    # Vendor records made up for the test, one per rule.
     loads = _loads(spark, [(1, "a.csv", "ES", "America/Chicago", "skip", T0, HEADER)])
     cells = [
         ["2025-01-02 08:30", "100", "101", "99", "100.5", "10", "7"],       # ok, local

@@ -39,6 +39,7 @@ def _replay(stored, loads):
 
 
 def test_sequenced_merge_matches_replay(spark):
+    # Stored bars and load batches made up for the test.
     rnd = random.Random(7)
     stored = [_bar(1, 60 * i, i) for i in range(0, 40, 2)] + [_bar(1, 0, 99)]  # one key stored twice
     loads, batch_rows = [], []
