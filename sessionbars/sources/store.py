@@ -35,7 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster the setting is required, since a machine-local folder is not shared.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running store jobs")
@@ -63,6 +63,11 @@ def new_scratch_dir(spark: SparkSession, prefix: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{prefix}-{uuid.uuid4().hex}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any file system Spark can reach."""
+    return _exists(spark, path)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = getattr(spark, "_jvm", None)
     if jvm is not None:
