@@ -47,12 +47,14 @@ def minute_gap_report(bars: DataFrame) -> DataFrame:
     """
     day = F.col("trading_date_ct_int")
     days = bars.select("instrument_id", "trading_date_ct_int").distinct()
+    # The 16:00 hour is the last 60 instants of every trading day, so an instant is
+    # expected iff its CT minute lies outside 960-1019.
     present = (bars.select("instrument_id", "ts_start_utc").distinct()
                .select("instrument_id", "ts_start_utc",
-                       cal.trading_date_int("ts_start_utc").alias("trading_date_ct_int"))
-               .withColumn("_end", cal.trading_day_end_utc(day) - 3600)
-               .where(F.col("ts_start_utc") < F.col("_end"))
-               .drop("_end"))
+                       cal.trading_date_int("ts_start_utc").alias("trading_date_ct_int"),
+                       cal.ct_minute_of_day("ts_start_utc").alias("_m"))
+               .where(~F.col("_m").between(960, 1019))
+               .drop("_m"))
     present = present.join(days, ["instrument_id", "trading_date_ct_int"], "left_semi")
 
     by_day = Window.partitionBy("instrument_id", "trading_date_ct_int").orderBy("ts_start_utc")
