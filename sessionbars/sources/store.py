@@ -1,6 +1,6 @@
 """The Parquet bar store: four fixed-schema tables under one root directory.
 
-    <root>/instruments        register of contracts (small, rewritten whole)
+    <root>/instruments        register of contracts (small, append-only)
     <root>/minute_bars        one-minute bars, partitioned by trading_month
     <root>/bars_30m           30-minute bars, partitioned by trading_month
     <root>/import_runs        audit log, append-only
