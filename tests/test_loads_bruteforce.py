@@ -25,7 +25,7 @@ def _replay(base, zones):
     store = {}
     for r in pq.read_table(os.path.join(base, "minute_bars.parquet")).to_pylist():
         store.setdefault((r["instrument_id"], r["ts_start_utc"]), []).append(r)
-    outcomes, counts = {}, {}
+    outcomes, counts, batches = {}, {}, []
     for ld in loads:
         pre_ok = (ld["input_timezone"] in zones and ld["merge_policy"] in ("skip", "overwrite")
                   and ld["file_name"].lower().endswith(".csv") and len(positions(ld["header"])) == len(FIELDS))
@@ -50,6 +50,7 @@ def _replay(base, zones):
         for line, v in acc:
             batch.setdefault(v[0], v)  # lowest line wins
         inst = instruments[ld["symbol"]]
+        batches.append((ld["load_id"], inst, batch))
         ins = upd = 0
         for ts, v in batch.items():
             k = (inst, ts)
@@ -60,14 +61,14 @@ def _replay(base, zones):
                 upd += 1
                 store[k] = [v]
         counts[ld["load_id"]] = (len(batch), ins, upd)
-    return outcomes, counts, store
+    return outcomes, counts, store, batches
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_outcomes_and_merge_counts_match_replay(spark, data_root, folder):
     base = os.path.join(data_root, folder)
     plan = load_plans.LoadPlan(spark, base)
-    outcomes, counts, store = _replay(base, set(plan.checks.zones))
+    outcomes, counts, store, _ = _replay(base, set(plan.checks.zones))
     got_outcomes = {r.load_id: r.status for r in plan.checks.outcomes.collect()}
     assert got_outcomes == outcomes
     from sessionbars.operators import merge
@@ -79,3 +80,21 @@ def test_outcomes_and_merge_counts_match_replay(spark, data_root, folder):
     assert set(got_keys) == set(store)
     got_rows = merged.groupBy("instrument_id", "ts_start_utc").count().collect()
     assert {(r.instrument_id, r.ts_start_utc): r["count"] for r in got_rows} == {k: len(v) for k, v in store.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_overlap_pairs_match_pairwise_comparison(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    plan = load_plans.LoadPlan(spark, base)
+    _, _, _, batches = _replay(base, set(plan.checks.zones))
+    want = {}
+    for i, (a, inst_a, rows_a) in enumerate(batches):
+        for b, inst_b, rows_b in batches[i + 1:]:
+            shared = set(rows_a) & set(rows_b) if inst_a == inst_b else set()
+            if shared:
+                differing = sum(1 for t in shared if rows_a[t][1:] != rows_b[t][1:])
+                want[(a, b)] = (inst_a, len(shared), differing)
+    from sessionbars.operators import merge
+    got = {(r.first_load_id, r.second_load_id): (r.instrument_id, r.n_shared, r.n_differing)
+           for r in merge.load_overlap_pairs(plan.batches).collect()}
+    assert got == want
