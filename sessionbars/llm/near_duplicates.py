@@ -90,8 +90,9 @@ def linked_members(ids: list[int], sets: list[np.ndarray], percent: int) -> list
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     common = np.zeros((n, n), dtype=np.float32 if size.max() < 2**24 else np.float64)
-    width = max(64, 4_000_000 // n)
-    for start in range(0, int(shared.sum()), width):
+    columns = int(shared.sum())
+    width = max(1, min(columns, 4_000_000 // n))
+    for start in range(0, columns, width):
         lo, hi = np.searchsorted(column, [start, start + width])
         held = np.zeros((n, width), dtype=common.dtype)
         held[owner[lo:hi], column[lo:hi] - start] = 1
