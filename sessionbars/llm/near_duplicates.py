@@ -161,7 +161,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
               .select("bucket", "member", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
               .select("bucket", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"), "member")
               .transform(cut_lineage))
-    sets = (texts.join(placed.select(F.col("member").alias("id")).distinct(), "id", "left_semi")
+    # The ids grow with the corpus, so they are merged at every size and never sent to all tasks.
+    sets = (texts.join(placed.select(F.col("member").alias("id")).distinct().hint("merge"), "id", "left_semi")
             .mapInArrow(_packed_sets(shingle_words), "member long, packed binary"))
     links = (placed.join(sets, "member").select("bucket", "lo", "hi", "member", "packed")
              .repartition("bucket", "lo", "hi").sortWithinPartitions("bucket", "lo", "hi")
