@@ -1,14 +1,14 @@
-"""Time-of-day windows, missing-data policies and coverage verdicts.
+"""Time-of-day windows as rows, and their rules as column expressions.
 
-A window is an inclusive range of CT minutes of day anchored on the trading date.
-`start > end` wraps midnight (for example the overnight session 1020-509). Windows
-are small operator arguments: they become literal Column predicates, so bars are
-tagged inside whole-stage codegen without a join.
+A window is a row (name, start, end): an inclusive range of CT minutes of day on the trading
+date. `start > end` wraps midnight, as the overnight session 1020-509 does. Whether a minute lies in
+a window, how long it is, how two windows lie to each other and whether enough bars are present
+are expressions over such rows, be they literals or columns of a table.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,144 +20,56 @@ REASON_NO_DATA = "NO_DATA"
 REASON_MISSING = "MISSING_EXCEEDS_TOLERANCE"
 
 
-@dataclass(frozen=True)
-class WindowSpec:
-    """An inclusive CT minute-of-day range; `start > end` wraps midnight."""
-
+class DayWindow(NamedTuple):
     name: str
     start: int
     end: int
-    anchor: str = ANCHOR_TRADING_DATE
-
-    def __post_init__(self) -> None:
-        if self.anchor != ANCHOR_TRADING_DATE:
-            raise ValueError(f"window {self.name!r}: unsupported anchor {self.anchor!r}")
-        for label, v in (("start", self.start), ("end", self.end)):
-            if v is None or not 0 <= v <= cal.MINUTES_PER_DAY - 1:
-                raise ValueError(f"window {self.name!r}: {label} minute {v!r} outside 0-1439")
-
-    @property
-    def wraps(self) -> bool:
-        return self.start > self.end
-
-    @property
-    def length(self) -> int:
-        n = self.end - self.start + 1
-        return n + cal.MINUTES_PER_DAY if self.wraps else n
-
-    @property
-    def is_30m_aligned(self) -> bool:
-        return self.start % 30 == 0 and (self.end + 1) % 30 == 0
-
-    def minutes(self) -> set[int]:
-        if self.wraps:
-            return set(range(self.start, cal.MINUTES_PER_DAY)) | set(range(0, self.end + 1))
-        return set(range(self.start, self.end + 1))
-
-    def positions(self) -> tuple[int, int]:
-        """First and last position on the trading day, counted from 17:00."""
-        return (self.start - cal.ON_START) % cal.MINUTES_PER_DAY, (self.end - cal.ON_START) % cal.MINUTES_PER_DAY
-
-    def contains(self, minute: Column | str) -> Column:
-        """Column predicate: is the CT minute of day inside this window?"""
-        return minute_in_window(minute, F.lit(self.start), F.lit(self.end))
-
-
-# Session presets (CT minutes of day).
-ON = WindowSpec("ON", 1020, 509)
-RTH = WindowSpec("RTH", 510, 959)
-FULL_DAY = WindowSpec("FULL_DAY", 1020, 959)
-RTH_FIRST_HOUR = WindowSpec("RTH_FIRST_HOUR", 510, 569)
-RTH_OPEN_BAR = WindowSpec("RTH_OPEN_BAR", 510, 510)
-RTH_CLOSE_BAR = WindowSpec("RTH_CLOSE_BAR", 959, 959)
-SESSIONS = (ON, RTH, FULL_DAY)
 
-RULE_ANY = "ANY"
-RULE_Y_BEFORE_X = "Y_ENDS_BEFORE_X_START"
+
+ON = DayWindow("ON", 1020, 509)
+RTH = DayWindow("RTH", 510, 959)
+FULL_DAY = DayWindow("FULL_DAY", 1020, 959)
+RTH_FIRST_HOUR = DayWindow("RTH_FIRST_HOUR", 510, 569)
+SESSIONS = (ON, RTH, FULL_DAY)
 
 
-def minute_in_window(minute: Column | str, start: Column, end: Column) -> Column:
-    """Inclusive membership with wrap-around when start > end (start and end may be columns)."""
-    m = F.col(minute) if isinstance(minute, str) else minute
-    return F.when(start <= end, (m >= start) & (m <= end)).otherwise((m >= start) | (m <= end))
+def minute_in_window(minute: Column | str, start: Column | int, end: Column | int) -> Column:
+    """Whether a CT minute of day lies in a window, both ends included."""
+    minute = F.col(minute) if isinstance(minute, str) else minute
+    start, end = (F.lit(b) if isinstance(b, int) else b for b in (start, end))
+    return F.when(start <= end, minute.between(start, end)).otherwise((minute >= start) | (minute <= end))
 
 
 def window_length(start: Column, end: Column) -> Column:
-    n = end - start + 1
-    return F.when(start > end, n + cal.MINUTES_PER_DAY).otherwise(n).cast("int")
+    """Minutes of a window on an ordinary day."""
+    return (F.pmod(end - start, F.lit(cal.MINUTES_PER_DAY)) + 1).cast("int")
+
+
+def day_position(minute: Column | int) -> Column:
+    """Place of a CT minute on the trading day, which starts at 17:00 with 0."""
+    minute = F.lit(minute) if isinstance(minute, int) else minute
+    return F.pmod(minute - cal.ON_START, F.lit(cal.MINUTES_PER_DAY))
 
 
-def pair_verdict(y: WindowSpec, x: WindowSpec) -> str:
-    """Check that Y (comparison) ends before X (analysed) starts on the trading day.
+def pair_verdict(y_start: Column | int, y_end: Column | int, x_start: Column | int, x_end: Column | int) -> Column:
+    """How a comparison window Y lies to an analysed window X.
 
-    Returns 'overlap' if they share a minute, 'straddles_rollover' if either holds
-    both 16:59 and 17:00, 'valid' if Y's last position precedes X's first, else
-    'order'. Positions count from 17:00, so the evening belongs before the morning.
+    'overlap' if they share a minute; 'straddles_rollover' if one of them runs on past 17:00 into the next
+    trading day; 'valid' if Y ends before X starts; else 'order'.
     """
-    if y.minutes() & x.minutes():
-        return "overlap"
-    for w in (y, x):
-        ms = w.minutes()
-        if cal.ON_START - 1 in ms and cal.ON_START in ms:
-            return "straddles_rollover"
-    _, y_last = y.positions()
-    x_first, _ = x.positions()
-    return "valid" if y_last < x_first else "order"
-
-
-def validate_pair(y: WindowSpec, x: WindowSpec, rule: str = RULE_Y_BEFORE_X) -> None:
-    """Raise ValueError unless the (Y, X) pair satisfies the ordering rule."""
-    if rule == RULE_ANY:
-        return
-    if rule != RULE_Y_BEFORE_X:
-        raise ValueError(f"unknown ordering rule {rule!r}")
-    verdict = pair_verdict(y, x)
-    if verdict != "valid":
-        raise ValueError(f"windows {y.name!r} and {x.name!r} break {rule}: {verdict}")
-
-
-def choose_resolution(windows: list[WindowSpec] | tuple[WindowSpec, ...]) -> str:
-    """'30m' when every window is half-hour aligned, else '1m'. An empty run is an error."""
-    if not windows:
-        raise ValueError("a run needs at least one window")
-    return "30m" if all(w.is_30m_aligned for w in windows) else "1m"
-
-
-# --- missing-data policy ------------------------------------------------------------
-
-MODE_STRICT = "STRICT"
-MODE_ALLOW = "ALLOW_MISSING_UP_TO"
-
-
-@dataclass(frozen=True)
-class MissingPolicy:
-    """How much of a window may be missing: STRICT (nothing) or separate X and Y tolerances."""
-
-    mode: str = MODE_STRICT
-    x_tolerance: float = 0.0
-    y_tolerance: float = 0.0
-
-    def __post_init__(self) -> None:
-        if self.mode not in (MODE_STRICT, MODE_ALLOW):
-            raise ValueError(f"unknown missing-data mode {self.mode!r}")
-        for t in (self.x_tolerance, self.y_tolerance):
-            if not 0.0 <= float(t) <= 1.0:
-                raise ValueError(f"tolerance {t!r} outside [0, 1]")
-        if self.mode == MODE_STRICT and (self.x_tolerance != 0 or self.y_tolerance != 0):
-            raise ValueError("STRICT mode takes no tolerance")
-
-    @classmethod
-    def tolerant(cls, x: float, y: float = 0.0) -> "MissingPolicy":
-        return cls(MODE_ALLOW, float(x), float(y))
-
-    def tolerance_for(self, role: str) -> float:
-        if self.mode == MODE_STRICT:
-            return 0.0
-        if role == "X":
-            return float(self.x_tolerance)
-        if role == "Y":
-            return float(self.y_tolerance)
-        raise ValueError(f"unknown window role {role!r}")
+    x_first, y_first = (F.lit(b) if isinstance(b, int) else b for b in (x_start, y_start))
+    shared = minute_in_window(x_first, y_start, y_end) | minute_in_window(y_first, x_start, x_end)
+    last_minute = F.lit(cal.ON_START - 1)
+    runs_on = [minute_in_window(last_minute, s, e) & minute_in_window(last_minute + 1, s, e) for s, e in ((y_start, y_end), (x_start, x_end))]
+    return (F.when(shared, "overlap").when(runs_on[0] | runs_on[1], "straddles_rollover")
+            .when(day_position(y_end) < day_position(x_start), "valid").otherwise("order"))
+
+
+def require_order(y: DayWindow, x: DayWindow) -> Column:
+    """A filter that keeps all rows, or fails the query if Y doesn't end before X starts."""
+    verdict = pair_verdict(y.start, y.end, x.start, x.end)
+    told = F.concat(F.lit(f"window {y.name} must end before {x.name} starts: "), verdict)
+    return F.when(verdict == "valid", True).otherwise(F.raise_error(told).cast("boolean"))
 
 
 def coverage_columns(observed: Column, expected: Column, tolerance: float | Column) -> dict[str, Column]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionbars.functions import windows as win
-from sessionbars.functions.windows import WindowSpec
+from sessionbars.functions.windows import DayWindow
 from sessionbars.operators import window_metrics as wm
 from sessionbars.operators.bars import DAY_KEY
 
@@ -27,33 +27,25 @@ def _pct(count: Column, total: Column) -> Column:
 
 # --- range breaks -------------------------------------------------------------------
 
-def range_break_daily(bars: DataFrame, x: WindowSpec = win.RTH, y: WindowSpec = win.ON,
-                      policy: win.MissingPolicy = win.MissingPolicy.tolerant(0.05, 0.10),
-                      min_break_size: float = 0.0, direction: str = "either",
-                      rule: str = win.RULE_Y_BEFORE_X) -> DataFrame:
+def range_break_daily(bars: DataFrame, x: DayWindow = win.RTH, y: DayWindow = win.ON,
+                      x_tolerance: float = 0.05, y_tolerance: float = 0.10,
+                      min_break_size: float = 0.0, direction: str = "either") -> DataFrame:
     """Whether the X window breaks Y's high or low, per instrument and trading day.
 
     A break is strict (a touch is no break) and needs size >= min_break_size. Days
     where either window misses more than its tolerance are excluded: their flags and
     sizes are NULL and the reasons say why.
     """
-    win.validate_pair(y, x, rule)
     if direction not in ("up", "down", "either", "both"):
         raise ValueError(f"unknown break direction {direction!r}")
-    wide = wm.day_window_aggregates(bars, [x, y])
-    return _range_break_from_wide(wide, x, y, policy, min_break_size, direction)
-
-
-def _range_break_from_wide(wide: DataFrame, x: WindowSpec, y: WindowSpec, policy: win.MissingPolicy,
-                           min_break_size: float, direction: str, xi: int = 0, yi: int = 1) -> DataFrame:
-    df = wide.select(
+    df = wm.day_window_aggregates(bars, [x, y]).where(win.require_order(y, x)).select(
         *DAY_KEY,
-        F.col(f"w{xi}.high").alias("x_high"), F.col(f"w{xi}.low").alias("x_low"),
-        F.col(f"w{yi}.high").alias("y_high"), F.col(f"w{yi}.low").alias("y_low"),
-        F.col(f"w{xi}.bar_count").alias("_x_n"), F.col(f"w{yi}.bar_count").alias("_y_n"),
+        F.col("w0.high").alias("x_high"), F.col("w0.low").alias("x_low"),
+        F.col("w1.high").alias("y_high"), F.col("w1.low").alias("y_low"),
+        F.col("w0.bar_count").alias("_x_n"), F.col("w1.bar_count").alias("_y_n"),
     )
-    df = wm.with_coverage(df, F.col("_x_n"), F.lit(x.start), F.lit(x.end), policy.tolerance_for("X"), "_x_")
-    df = wm.with_coverage(df, F.col("_y_n"), F.lit(y.start), F.lit(y.end), policy.tolerance_for("Y"), "_y_")
+    df = wm.with_coverage(df, F.col("_x_n"), F.lit(x.start), F.lit(x.end), x_tolerance, "_x_")
+    df = wm.with_coverage(df, F.col("_y_n"), F.lit(y.start), F.lit(y.end), y_tolerance, "_y_")
     included = F.col("_x_reason").isNull() & F.col("_y_reason").isNull()
     up = F.col("x_high") - F.col("y_high")
     down = F.col("y_low") - F.col("x_low")
@@ -185,8 +177,8 @@ def window_metrics_monthly(daily: DataFrame) -> DataFrame:
 
 # --- opening gaps -------------------------------------------------------------------
 
-def gap_fill_daily(bars: DataFrame, close_window: WindowSpec = win.RTH, open_window: WindowSpec = win.RTH,
-                   fill_window: WindowSpec = win.RTH, first_fill_window: WindowSpec = win.RTH_FIRST_HOUR,
+def gap_fill_daily(bars: DataFrame, close_window: DayWindow = win.RTH, open_window: DayWindow = win.RTH,
+                   fill_window: DayWindow = win.RTH, first_fill_window: DayWindow = win.RTH_FIRST_HOUR,
                    prev_tolerance: float = 0.10, tolerance: float = 0.05) -> DataFrame:
     """Opening gap of each trading day against the previous day's close, and whether it fills.
 

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionbars.functions import windows as win
-from sessionbars.functions.windows import WindowSpec
+from sessionbars.functions.windows import DayWindow
 from sessionbars.operators import window_metrics as wm
 from sessionbars.operators.bars import DAY_KEY
 
 VALUE_COLUMNS = ["open", "high", "low", "close", "volume", "trades_count", "bar_count"]
 
 
-def metrics_from_buckets(buckets: DataFrame, windows: Sequence[WindowSpec], count_col: str = "bar_count_1m") -> DataFrame:
+def metrics_from_buckets(buckets: DataFrame, windows: Sequence[DayWindow], count_col: str = "bar_count_1m") -> DataFrame:
     """Window aggregates from 30-minute buckets whose bucket minute lies in each window.
 
     open comes from the bucket with the least start, close from the greatest; the
@@ -28,7 +28,7 @@ def metrics_from_buckets(buckets: DataFrame, windows: Sequence[WindowSpec], coun
     window that has at least one bucket.
     """
     b = F.col("bucket_ct_minute_of_day")
-    names = F.array(*[F.when(w.contains(b), F.lit(w.name)) for w in windows])
+    names = F.array(*[F.when(win.minute_in_window(b, w.start, w.end), F.lit(w.name)) for w in windows])
     tagged = buckets.select("*", F.explode(F.filter(names, lambda n: n.isNotNull())).alias("window_name"))
     return tagged.groupBy(*DAY_KEY, "window_name").agg(
         F.min_by("open", "bucket_start_utc").alias("open"),
@@ -40,14 +40,14 @@ def metrics_from_buckets(buckets: DataFrame, windows: Sequence[WindowSpec], coun
     )
 
 
-def metrics_from_minutes(bars: DataFrame, windows: Sequence[WindowSpec]) -> DataFrame:
+def metrics_from_minutes(bars: DataFrame, windows: Sequence[DayWindow]) -> DataFrame:
     """Window aggregates from one-minute bars, one row per instrument, day and non-empty window."""
     long = wm.explode_windows(wm.day_window_aggregates(bars, windows), windows)
     return long.where(F.col("bar_count") > 0).select(*DAY_KEY, "window_name", *VALUE_COLUMNS)
 
 
 def window_bars_auto_resolution(bars: DataFrame, buckets: DataFrame,
-                                runs: dict[str, Sequence[WindowSpec]]) -> DataFrame:
+                                runs: dict[str, Sequence[DayWindow]]) -> DataFrame:
     """For each named run of windows, aggregates served at the run's resolution.
 
     `buckets` must carry `n_instants` (see `rollup_30m_with_instants`) so the bar
@@ -55,11 +55,11 @@ def window_bars_auto_resolution(bars: DataFrame, buckets: DataFrame,
     """
     parts = []
     for run_name, windows in runs.items():
-        resolution = win.choose_resolution(list(windows))
-        if resolution == "30m":
-            df = metrics_from_buckets(buckets, windows, count_col="n_instants")
-        else:
-            df = metrics_from_minutes(bars, windows)
+        if not windows:
+            raise ValueError(f"run {run_name} has no windows")
+        edges = {edge % 30 for w in windows for edge in (w.start, w.end + 1)}
+        resolution, df = (("30m", metrics_from_buckets(buckets, windows, count_col="n_instants")) if edges == {0}
+                          else ("1m", metrics_from_minutes(bars, windows)))
         parts.append(df.select(F.lit(run_name).alias("run_name"), F.lit(resolution).alias("resolution"),
                                "window_name", *DAY_KEY, *VALUE_COLUMNS))
     out = parts[0]
@@ -68,7 +68,7 @@ def window_bars_auto_resolution(bars: DataFrame, buckets: DataFrame,
     return out
 
 
-def resolution_agreement_check(bars: DataFrame, buckets: DataFrame, windows: Sequence[WindowSpec]) -> DataFrame:
+def resolution_agreement_check(bars: DataFrame, buckets: DataFrame, windows: Sequence[DayWindow]) -> DataFrame:
     """Rows where half-hour aligned window metrics differ between 1m and 30m sources.
 
     Compares every metric of every instrument, day and window (NULL equals NULL); a

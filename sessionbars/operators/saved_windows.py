@@ -1,26 +1,22 @@
-"""Saved time-of-day windows: validation, pair rules and jobs over every saved window.
+"""Jobs over the table of saved time-of-day windows: validation, pair rules and metrics of every window.
 
-The saved-window table is configuration (a few dozen rows that do not grow with the
-data). Its valid rows become `WindowSpec` operator arguments, which turn into literal
-Column predicates; `window_specs` refuses a table beyond `MAX_SAVED_WINDOWS` rather
-than pulling an unbounded table to the driver.
+The table is configuration that people write; it doesn't grow with the bars. Pairs of windows
+are joins of its rows. Where every window of every day needs a row, the windows travel as literals.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionbars.functions import calendar as cal
 from sessionbars.functions import windows as win
-from sessionbars.functions.windows import WindowSpec
+from sessionbars.functions.windows import DayWindow
 from sessionbars.operators import window_metrics as wm
 from sessionbars.operators.bars import DAY_KEY
 
-MAX_SAVED_WINDOWS = 1000
-
 
 def window_spec_check(time_windows: DataFrame) -> DataFrame:
     """Validate each saved window; derive wrap, length and half-hour alignment of valid ones."""
@@ -39,89 +35,62 @@ def window_spec_check(time_windows: DataFrame) -> DataFrame:
     )
 
 
-def window_specs(time_windows: DataFrame) -> list[WindowSpec]:
-    """The valid saved windows as operator arguments, in name order."""
+def valid_windows(time_windows: DataFrame) -> DataFrame:
+    """Rows (name, start, end) of the valid saved windows."""
     checked = window_spec_check(time_windows).where("is_valid").select("window_name")
-    rows = (time_windows.join(checked, "window_name", "left_semi")
-            .select("window_name", "start_minute_ct", "end_minute_ct")
-            .orderBy("window_name").limit(MAX_SAVED_WINDOWS + 1).collect())
-    if len(rows) > MAX_SAVED_WINDOWS:
-        raise ValueError(f"more than {MAX_SAVED_WINDOWS} saved windows; pass windows explicitly")
-    return [WindowSpec(r.window_name, int(r.start_minute_ct), int(r.end_minute_ct)) for r in rows]
+    return time_windows.join(checked, "window_name", "left_semi").select(
+        F.col("window_name").alias("name"), F.col("start_minute_ct").cast("int").alias("start"), F.col("end_minute_ct").cast("int").alias("end"))
+
+
+def window_list(time_windows: DataFrame) -> list[DayWindow]:
+    """The valid saved windows as operator arguments, in name order."""
+    return [DayWindow(*row) for row in valid_windows(time_windows).orderBy("name").collect()]
 
 
-def window_pair_rules(spark: SparkSession, specs: Sequence[WindowSpec]) -> DataFrame:
-    """Verdict of every ordered pair (Y, X) of distinct valid windows under Y_ENDS_BEFORE_X_START."""
-    rows = [(y.name, x.name, win.pair_verdict(y, x)) for y in specs for x in specs if y.name != x.name]
-    return spark.createDataFrame(rows, "y_name string, x_name string, verdict string")
+def window_pair_rules(time_windows: DataFrame) -> DataFrame:
+    """For every ordered pair (Y, X) of different valid windows, whether Y ends before X starts on the trading day."""
+    y, x = (valid_windows(time_windows).select(*(F.col(c).alias(f"{side}_{c}") for c in DayWindow._fields)) for side in "yx")
+    return y.join(x, F.col("y_name") != F.col("x_name")).select(
+        "y_name", "x_name", win.pair_verdict(*map(F.col, ("y_start", "y_end", "x_start", "x_end"))).alias("verdict"))
 
 
-def window_slice(bars: DataFrame, specs: Sequence[WindowSpec]) -> DataFrame:
-    """Each distinct bar key with every saved window holding its stored minute (none: no row)."""
+def window_slice(bars: DataFrame, time_windows: DataFrame) -> DataFrame:
+    """Each distinct bar key with every valid saved window holding its stored minute (none: no row)."""
     keys = bars.select("instrument_id", "ts_start_utc", "trading_date_ct_int", "ct_minute_of_day").distinct()
-    if not specs:
-        return keys.withColumn("window_name", F.lit(None).cast("string")).limit(0)
-    m = F.col("ct_minute_of_day")
-    names = F.array(*[F.when(w.contains(m), F.lit(w.name)) for w in specs])
-    return keys.select("*", F.explode(F.filter(names, lambda n: n.isNotNull())).alias("window_name"))
+    steps = F.explode(F.sequence(F.lit(0), win.window_length(F.col("start"), F.col("end")) - 1))
+    minutes = (valid_windows(time_windows).select("name", "start", steps.alias("step"))
+               .select(F.pmod(F.col("start") + F.col("step"), F.lit(cal.MINUTES_PER_DAY)).alias("ct_minute_of_day"), F.col("name").alias("window_name")))
+    return keys.join(minutes, "ct_minute_of_day").select(*keys.columns, "window_name")
 
 
-def multi_window_metrics(bars: DataFrame, specs: Sequence[WindowSpec], tolerance: float = 0.05) -> DataFrame:
+def multi_window_metrics(bars: DataFrame, windows: Sequence[DayWindow], tolerance: float = 0.05) -> DataFrame:
     """Daily window metrics for every saved window at once."""
-    return wm.window_metrics(bars, list(specs), tolerance)
+    long = wm.with_coverage(wm.window_day_rows(bars, windows), F.col("bar_count"), F.col("_start"), F.col("_end"), tolerance)
+    return long.select(*DAY_KEY, "window_name", *wm.METRIC_COLUMNS, "expected_bar_count", "is_complete", "reason")
 
 
-def range_break_matrix(bars: DataFrame, specs: Sequence[WindowSpec],
-                       policy: win.MissingPolicy = win.MissingPolicy.tolerant(0.05, 0.10),
+def range_break_matrix(bars: DataFrame, time_windows: DataFrame, x_tolerance: float = 0.05, y_tolerance: float = 0.10,
                        min_break_size: float = 0.0) -> DataFrame:
     """Range-break counts per instrument for every valid ordered (Y, X) pair of saved windows.
 
-    All windows are aggregated once per instrument-day; each valid pair then reads
-    its two structs, so the bars are shuffled once however many pairs there are.
+    All windows are aggregated once per instrument-day. A day's rows then meet in the table of valid pairs.
     """
-    specs = list(specs)
-    pairs = [(y, x) for y in specs for x in specs if y.name != x.name and win.pair_verdict(y, x) == "valid"]
-    if not pairs:
-        schema = ("y_name string, x_name string, instrument_id bigint, days_in_range bigint, "
-                  "total_days_evaluated bigint, break_up_count bigint, break_down_count bigint, "
-                  "break_either_count bigint, break_both_count bigint, no_break_count bigint")
-        return bars.sparkSession.createDataFrame([], schema)
-    names = sorted({w.name for pair in pairs for w in pair})
-    used = [w for w in specs if w.name in names]
-    long = wm.window_rows(bars, used)
-    expected = win.expected_bar_count(F.col("trading_date_ct_int"), F.col("_start"), F.col("_end"))
-    long = long.withColumn("_expected", expected)
-    ok_x = win.coverage_columns(F.col("bar_count"), F.col("_expected"), policy.tolerance_for("X"))["is_complete"]
-    ok_y = win.coverage_columns(F.col("bar_count"), F.col("_expected"), policy.tolerance_for("Y"))["is_complete"]
-    # One array of (high, low, X-ok, Y-ok) per instrument-day, sorted by window name so a
-    # window's position in it is its position in `used`; bounded by the window count.
-    used = sorted(used, key=lambda w: w.name)
-    per_day = long.groupBy(*DAY_KEY).agg(F.array_sort(F.collect_list(F.struct(
-        F.col("window_name").alias("n"), F.col("high").alias("h"), F.col("low").alias("l"),
-        ok_x.alias("okx"), ok_y.alias("oky")))).alias("_m"))
-    pos = {w.name: i for i, w in enumerate(used)}
-    pair_lit = F.array(*[F.struct(F.lit(y.name).alias("y"), F.lit(x.name).alias("x"),
-                                  F.lit(pos[y.name]).alias("yi"), F.lit(pos[x.name]).alias("xi"))
-                         for y, x in pairs])
-    mb = F.lit(float(min_break_size))
-
-    def flags(p):
-        mx, my = F.col("_m")[p["xi"]], F.col("_m")[p["yi"]]
-        up = mx["h"] - my["h"]
-        down = my["l"] - mx["l"]
-        return F.struct(p["y"].alias("y_name"), p["x"].alias("x_name"), (mx["okx"] & my["oky"]).alias("inc"),
-                        ((up > 0) & (up >= mb)).alias("up"), ((down > 0) & (down >= mb)).alias("down"))
-
-    wide = per_day.select(*DAY_KEY, F.transform(pair_lit, flags).alias("_p"))
-    exploded = wide.select(*DAY_KEY, F.explode("_p").alias("p")).select(*DAY_KEY, "p.*")
-    inc = F.col("inc")
-    either = F.col("up") | F.col("down")
-    return exploded.groupBy("y_name", "x_name", "instrument_id").agg(
-        F.count(F.lit(1)).alias("days_in_range"),
-        F.count_if(inc).alias("total_days_evaluated"),
-        F.count_if(inc & F.col("up")).alias("break_up_count"),
-        F.count_if(inc & F.col("down")).alias("break_down_count"),
-        F.count_if(inc & either).alias("break_either_count"),
-        F.count_if(inc & F.col("up") & F.col("down")).alias("break_both_count"),
-        F.count_if(inc & ~either).alias("no_break_count"),
-    )
+    pairs = window_pair_rules(time_windows).where("verdict = 'valid'").select("y_name", "x_name")
+    long = wm.window_day_rows(bars, window_list(time_windows))
+    long = long.withColumn("_expected", win.expected_bar_count(F.col("trading_date_ct_int"), F.col("_start"), F.col("_end")))
+
+    def side(letter: str, tolerance: float) -> DataFrame:
+        whole = win.coverage_columns(F.col("bar_count"), F.col("_expected"), tolerance)["is_complete"]
+        return long.select(*DAY_KEY, F.col("window_name").alias(f"{letter}_name"), F.col("high").alias(f"{letter}_high"),
+                           F.col("low").alias(f"{letter}_low"), whole.alias(f"{letter}_whole"))
+
+    days = side("x", x_tolerance).join(pairs, "x_name").join(side("y", y_tolerance), [*DAY_KEY, "y_name"])
+    sizes = {"up": F.col("x_high") - F.col("y_high"), "down": F.col("y_low") - F.col("x_low")}
+    days = days.select("y_name", "x_name", "instrument_id", (F.col("x_whole") & F.col("y_whole")).alias("counts"),
+                       *(((s > 0) & (s >= min_break_size)).alias(n) for n, s in sizes.items()))
+    counts, up, down = F.col("counts"), F.col("up"), F.col("down")
+    return days.groupBy("y_name", "x_name", "instrument_id").agg(
+        F.count(F.lit(1)).alias("days_in_range"), F.count_if(counts).alias("total_days_evaluated"),
+        F.count_if(counts & up).alias("break_up_count"), F.count_if(counts & down).alias("break_down_count"),
+        F.count_if(counts & (up | down)).alias("break_either_count"), F.count_if(counts & up & down).alias("break_both_count"),
+        F.count_if(counts & ~(up | down)).alias("no_break_count"))

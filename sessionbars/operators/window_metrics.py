@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionbars.functions import windows as win
-from sessionbars.functions.windows import WindowSpec
+from sessionbars.functions.windows import DayWindow
 from sessionbars.operators.bars import DAY_KEY, distinct_bars
 
 METRIC_COLUMNS = ["open", "high", "low", "close", "range", "volume", "trades_count", "bar_count"]
@@ -35,7 +35,7 @@ def _c(i: int, name: str) -> str:
     return f"_w{i}_{name}"
 
 
-def day_window_aggregates(bars: DataFrame, windows: Sequence[WindowSpec], values: bool = True) -> DataFrame:
+def day_window_aggregates(bars: DataFrame, windows: Sequence[DayWindow], values: bool = True) -> DataFrame:
     """One row per instrument and trading day with a struct column `w<i>` per window.
 
     Each struct holds open, high, low, close, range, volume, trades_count and
@@ -50,7 +50,7 @@ def day_window_aggregates(bars: DataFrame, windows: Sequence[WindowSpec], values
 
     lvl1 = []
     for i, w in enumerate(windows):
-        inside = w.contains(F.col("ct_minute_of_day"))
+        inside = win.minute_in_window("ct_minute_of_day", w.start, w.end)
         lvl1.append(F.max(inside).alias(_c(i, "in")))
         if values:
             lvl1 += [
@@ -98,10 +98,10 @@ def day_window_aggregates(bars: DataFrame, windows: Sequence[WindowSpec], values
     return per_day.select(*out)
 
 
-WIDE_LIMIT = 4
+_VALUES = {"open": "double", "high": "double", "low": "double", "close": "double", "volume": "bigint", "trades_count": "bigint"}
 
 
-def window_day_rows(bars: DataFrame, windows: Sequence[WindowSpec]) -> DataFrame:
+def window_day_rows(bars: DataFrame, windows: Sequence[DayWindow], values: bool = True) -> DataFrame:
     """One row per instrument, trading day and window, for any number of windows.
 
     Each distinct bar is tagged with the windows holding its minute (an explode of a
@@ -109,46 +109,32 @@ def window_day_rows(bars: DataFrame, windows: Sequence[WindowSpec]) -> DataFrame
     instant, makes every window of every day appear even when it is empty. The
     aggregates are the same two levels as `day_window_aggregates`, now keyed by
     window too, so the generated code stays the same size however many windows
-    there are.
+    there are. With `values=False` only bar_count is computed, and prices aren't shuffled.
     """
-    base = distinct_bars(bars).select(*DAY_KEY, "ct_minute_of_day", "ts_start_utc", "open", "high", "low",
-                                      "close", "volume", "trades_count")
-    spec = [F.struct(F.lit(w.name).alias("n"), F.lit(w.start).alias("s"), F.lit(w.end).alias("e")) for w in windows]
+    carried = _VALUES if values else {}
+    base = (distinct_bars(bars) if values else bars).select(*DAY_KEY, "ct_minute_of_day", "ts_start_utc", *carried)
+    base = base if values else base.distinct()
+    spec = F.array(*[F.struct(F.lit(w.name).alias("n"), F.lit(w.start).alias("s"), F.lit(w.end).alias("e")) for w in windows]
+                   ).cast("array<struct<n:string,s:int,e:int>>")
     m = F.col("ct_minute_of_day")
-    tagged = base.select(*DAY_KEY, "ts_start_utc", "open", "high", "low", "close", "volume", "trades_count",
-                         F.explode(F.filter(F.array(*spec),
-                                            lambda w: win.minute_in_window(m, w["s"], w["e"]))).alias("_w"),
-                         F.lit(True).alias("_in"))
-    days = base.select(*DAY_KEY).distinct()
-    markers = days.select(*DAY_KEY, F.lit(None).cast("bigint").alias("ts_start_utc"),
-                          *[F.lit(None).cast(t).alias(c) for c, t in (("open", "double"), ("high", "double"),
-                                                                      ("low", "double"), ("close", "double"),
-                                                                      ("volume", "bigint"), ("trades_count", "bigint"))],
-                          F.explode(F.array(*spec)).alias("_w"), F.lit(False).alias("_in"))
-    rows = tagged.unionByName(markers).select(
-        "*", F.col("_w.n").alias("window_name"), F.col("_w.s").alias("_start"), F.col("_w.e").alias("_end"))
+    tagged = base.select(*DAY_KEY, "ts_start_utc", *carried, F.lit(True).alias("_in"),
+                         F.explode(F.filter(spec, lambda w: win.minute_in_window(m, w["s"], w["e"]))).alias("_w"))
+    markers = base.select(*DAY_KEY).distinct().select(
+        *DAY_KEY, F.lit(None).cast("bigint").alias("ts_start_utc"), *[F.lit(None).cast(t).alias(c) for c, t in carried.items()],
+        F.lit(False).alias("_in"), F.explode(spec).alias("_w"))
+    rows = tagged.unionByName(markers).select("*", F.col("_w.n").alias("window_name"), F.col("_w.s").alias("_start"), F.col("_w.e").alias("_end"))
     wkey = [*DAY_KEY, "window_name", "_start", "_end"]
-    per_instant = rows.groupBy(*wkey, "ts_start_utc").agg(
-        F.max("_in").alias("_in"), F.min("open").alias("open"), F.max("high").alias("high"),
-        F.min("low").alias("low"), F.min("close").alias("close"), F.sum("volume").alias("volume"),
-        F.sum("trades_count").alias("trades_count"))
+    low = {"open": F.min, "high": F.max, "low": F.min, "close": F.min, "volume": F.sum, "trades_count": F.sum}
+    per_instant = rows.groupBy(*wkey, "ts_start_utc").agg(F.max("_in").alias("_in"), *[low[c](c).alias(c) for c in carried])
+    count = F.count_if(F.col("_in")).cast("bigint").alias("bar_count")
+    if not values:
+        return per_instant.groupBy(*wkey).agg(count)
     order_key = F.when(F.col("_in"), F.col("ts_start_utc"))
     zero = F.lit(0).cast("bigint")
-    per_day = per_instant.groupBy(*wkey).agg(
+    return per_instant.groupBy(*wkey).agg(
         F.min_by("open", order_key).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
-        F.max_by("close", order_key).alias("close"), F.sum("volume").alias("volume"),
-        F.sum("trades_count").alias("trades_count"), F.count_if(F.col("_in")).alias("bar_count"))
-    return per_day.select(*wkey, "open", "high", "low", "close", (F.col("high") - F.col("low")).alias("range"),
-                          F.coalesce(F.col("volume"), zero).alias("volume"),
-                          F.coalesce(F.col("trades_count"), zero).alias("trades_count"),
-                          F.col("bar_count").cast("bigint").alias("bar_count"))
-
-
-def window_rows(bars: DataFrame, windows: Sequence[WindowSpec], name_col: str = "window_name") -> DataFrame:
-    """Long-form window aggregates: the wide single-stage path for short window lists, else tagging."""
-    if len(windows) <= WIDE_LIMIT:
-        return explode_windows(day_window_aggregates(bars, windows), windows, name_col)
-    return window_day_rows(bars, windows).withColumnRenamed("window_name", name_col)
+        F.max_by("close", order_key).alias("close"), (F.max("high") - F.min("low")).alias("range"),
+        F.coalesce(F.sum("volume"), zero).alias("volume"), F.coalesce(F.sum("trades_count"), zero).alias("trades_count"), count)
 
 
 def with_coverage(df: DataFrame, observed: Column, start: Column, end: Column, tolerance: float,
@@ -161,7 +147,7 @@ def with_coverage(df: DataFrame, observed: Column, start: Column, end: Column, t
               .withColumn(f"{prefix}reason", cov["reason"]))
 
 
-def explode_windows(wide: DataFrame, windows: Sequence[WindowSpec], name_col: str = "window_name") -> DataFrame:
+def explode_windows(wide: DataFrame, windows: Sequence[DayWindow], name_col: str = "window_name") -> DataFrame:
     """One row per instrument, day and window from `day_window_aggregates` output."""
     items = [
         F.struct(F.lit(w.name).alias("_name"), F.lit(w.start).alias("_start"), F.lit(w.end).alias("_end"),
@@ -173,15 +159,18 @@ def explode_windows(wide: DataFrame, windows: Sequence[WindowSpec], name_col: st
                            F.col("_x._end").alias("_end"), "_x._m.*")
 
 
-def window_metrics(bars: DataFrame, windows: Sequence[WindowSpec], tolerance: float,
+def window_metrics(bars: DataFrame, windows: Sequence[DayWindow], tolerance: float,
                    name_col: str = "window_name") -> DataFrame:
-    """Daily metrics and coverage of several windows, one row per instrument, day and window."""
-    long = window_rows(bars, windows, name_col)
+    """Daily metrics and coverage of a few windows, one row per instrument, day and window.
+
+    Each window adds columns to the aggregates; for tables of windows see `window_day_rows`.
+    """
+    long = explode_windows(day_window_aggregates(bars, windows), windows, name_col)
     long = with_coverage(long, F.col("bar_count"), F.col("_start"), F.col("_end"), tolerance)
     return long.select(*DAY_KEY, name_col, *METRIC_COLUMNS, "expected_bar_count", "is_complete", "reason")
 
 
-def window_metrics_daily(bars: DataFrame, window: WindowSpec = win.RTH, tolerance: float = 0.05) -> DataFrame:
+def window_metrics_daily(bars: DataFrame, window: DayWindow = win.RTH, tolerance: float = 0.05) -> DataFrame:
     """Per instrument and trading day: OHLC, range, volume, trades, bar count and coverage of one window."""
     return window_metrics(bars, [window], tolerance).drop("window_name")
 
@@ -191,23 +180,19 @@ def session_summary_daily(bars: DataFrame, tolerance: float = 0.10) -> DataFrame
     return window_metrics(bars, list(win.SESSIONS), tolerance, name_col="session")
 
 
-def window_coverage(bars: DataFrame, windows: Sequence[WindowSpec], tolerance: float = 0.05) -> DataFrame:
+def window_coverage(bars: DataFrame, windows: Sequence[DayWindow], tolerance: float = 0.05) -> DataFrame:
     """Observed against expected bars per instrument, trading day and window, with the verdict."""
-    long = explode_windows(day_window_aggregates(bars, windows, values=False), windows)
+    long = window_day_rows(bars, windows, values=False)
     expected = win.expected_bar_count(F.col("trading_date_ct_int"), F.col("_start"), F.col("_end"))
     long = long.withColumnRenamed("bar_count", "observed_bar_count").withColumn("expected_bar_count", expected)
     cov = win.coverage_columns(F.col("observed_bar_count"), F.col("expected_bar_count"), tolerance)
     return long.select(*DAY_KEY, "window_name", "observed_bar_count", "expected_bar_count",
-                       cov["missing_bar_count"].alias("missing_bar_count"),
-                       cov["missing_ratio"].alias("missing_ratio"),
-                       cov["is_complete"].alias("is_complete"), cov["reason"].alias("reason"))
+                       *(cov[c].alias(c) for c in ("missing_bar_count", "missing_ratio", "is_complete", "reason")))
 
 
-def window_pair(bars: DataFrame, x: WindowSpec = win.RTH, y: WindowSpec = win.ON,
-                rule: str = win.RULE_Y_BEFORE_X) -> DataFrame:
-    """X's and Y's high, low and bar count side by side per instrument and trading day."""
-    win.validate_pair(y, x, rule)
-    wide = day_window_aggregates(bars, [x, y])
+def window_pair(bars: DataFrame, x: DayWindow = win.RTH, y: DayWindow = win.ON) -> DataFrame:
+    """High, low and bar count of X and of the earlier window Y side by side per instrument and trading day."""
+    wide = day_window_aggregates(bars, [x, y]).where(win.require_order(y, x))
     return wide.select(
         *DAY_KEY,
         F.col("w0.high").alias("x_high"), F.col("w0.low").alias("x_low"), F.col("w0.bar_count").alias("x_bar_count"),

@@ -19,8 +19,7 @@ X_TOLERANCE = 0.05
 Y_TOLERANCE = 0.10
 SESSION_TOLERANCE = 0.10
 ROLLING_DAYS = 20
-DEFAULT_POLICY = win.MissingPolicy.tolerant(X_TOLERANCE, Y_TOLERANCE)
-OPEN_DRIVE = win.WindowSpec("OPEN_DRIVE", 510, 524)
+OPEN_DRIVE = win.DayWindow("OPEN_DRIVE", 510, 524)
 RESOLUTION_RUNS = {
     "sessions": (win.ON, win.RTH, win.FULL_DAY, win.RTH_FIRST_HOUR),
     "open": (win.RTH, OPEN_DRIVE),
@@ -52,7 +51,7 @@ def window_metrics_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def range_break_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.range_break_daily(_bars(spark, base_dir), win.RTH, win.ON, DEFAULT_POLICY)
+    return analyses.range_break_daily(_bars(spark, base_dir), win.RTH, win.ON, X_TOLERANCE, Y_TOLERANCE)
 
 
 def range_break_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,8 +145,8 @@ def resolution_agreement_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- saved windows ------------------------------------------------------------------
 
-def _specs(spark: SparkSession, base_dir: str) -> list[win.WindowSpec]:
-    return saved_windows.window_specs(tables.time_windows(spark, base_dir))
+def _windows(spark: SparkSession, base_dir: str) -> list[win.DayWindow]:
+    return saved_windows.window_list(tables.time_windows(spark, base_dir))
 
 
 def window_spec_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,23 +154,23 @@ def window_spec_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def window_pair_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    return saved_windows.window_pair_rules(spark, _specs(spark, base_dir))
+    return saved_windows.window_pair_rules(tables.time_windows(spark, base_dir))
 
 
 def window_slice(spark: SparkSession, base_dir: str) -> DataFrame:
-    return saved_windows.window_slice(_bars(spark, base_dir), _specs(spark, base_dir))
+    return saved_windows.window_slice(_bars(spark, base_dir), tables.time_windows(spark, base_dir))
 
 
 def window_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return wm.window_coverage(_bars(spark, base_dir), _specs(spark, base_dir), X_TOLERANCE)
+    return wm.window_coverage(_bars(spark, base_dir), _windows(spark, base_dir), X_TOLERANCE)
 
 
 def multi_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return saved_windows.multi_window_metrics(_bars(spark, base_dir), _specs(spark, base_dir), X_TOLERANCE)
+    return saved_windows.multi_window_metrics(_bars(spark, base_dir), _windows(spark, base_dir), X_TOLERANCE)
 
 
 def range_break_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return saved_windows.range_break_matrix(_bars(spark, base_dir), _specs(spark, base_dir), DEFAULT_POLICY)
+    return saved_windows.range_break_matrix(_bars(spark, base_dir), tables.time_windows(spark, base_dir), X_TOLERANCE, Y_TOLERANCE)
 
 
 # --- store integrity and audit ------------------------------------------------------

@@ -39,7 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not d:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running store jobs")
-        d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        return sc.getCheckpointDir()
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(d)
     return d
@@ -69,11 +70,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = getattr(spark, "_jvm", None)
-    if jvm is not None:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-    return os.path.exists(path)
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is one file rather than a folder, on any file system Spark can reach."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isFile()
 
 
 def _write_marker(spark: SparkSession, path: str) -> None:
@@ -111,10 +115,20 @@ class BarStore:
                                         else "bucket_start_utc"))
         return df
 
-    def replace_months(self, name: str, df: DataFrame) -> None:
-        """Overwrite exactly the trading months present in `df` (dynamic partition overwrite)."""
-        (self._prepare(name, df).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(self.path(name)))
+    def replace_months(self, name: str, df: DataFrame, months: DataFrame) -> None:
+        """Make `df` all that the trading months in `months` hold.
+
+        Spark overwrites the months that `df` has rows of; each other one that is stored is
+        overwritten by an empty file. There is a month for every calendar month of history at most.
+        """
+        prepared = self._prepare(name, df)
+        (prepared.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH)
+         .parquet(self.path(name)))
+        filled = df.select((F.col("trading_date_ct_int") / 100).cast("int").alias(MONTH)).distinct()
+        for row in months.select(MONTH).distinct().join(filled, MONTH, "left_anti").collect():
+            emptied = os.path.join(self.path(name), f"{MONTH}={row[0]}")
+            if _exists(self.spark, emptied):
+                prepared.drop(MONTH).limit(0).coalesce(1).write.mode("overwrite").parquet(emptied)
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         w = self._prepare(name, df).write.mode("overwrite")

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionbars import schemas
+from sessionbars.sources.store import path_exists
 
 TABLES = ("instruments", "import_runs", "minute_bars", "bar_loads", "load_rows", "time_windows")
 
@@ -21,17 +22,18 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one stored table; a table not yet written reads as an empty typed DataFrame."""
+    """Read one stored table; a table not yet written reads as empty, a missing folder is an error.
+
+    Spark's own file system says what exists, so a path means the same here as in the read.
+    """
     path = table_path(base_dir, name)
-    schema = schemas.SCHEMAS.get(name)
-    if not os.path.exists(path) and "://" not in path:
-        if schema is None:
+    schema = schemas.SCHEMAS[name]
+    if not path_exists(spark, path):
+        if not path_exists(spark, base_dir):
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
-    if schema is not None:
-        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    return df
+    df = spark.read.schema(schema).parquet(path)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -49,40 +49,58 @@ def test_session_labels(spark, b, session, idx, tpo):
     assert (r.s, r.i, r.t) == (session, idx, tpo)
 
 
-def test_window_spec_rules():
-    assert win.RTH_FIRST_HOUR.length == 60
-    assert win.ON.length == 930 and win.ON.wraps
-    with pytest.raises(ValueError):
-        win.WindowSpec("bad", -1, 569)
-    with pytest.raises(ValueError):
-        win.WindowSpec("bad", 510, 1440)
-    win.validate_pair(win.ON, win.RTH)
-    with pytest.raises(ValueError, match="overlap"):
-        win.validate_pair(win.WindowSpec("y", 540, 600), win.WindowSpec("x", 580, 650))
-    with pytest.raises(ValueError, match="order"):
-        win.validate_pair(win.WindowSpec("y", 600, 700), win.WindowSpec("x", 510, 599))
-    win.validate_pair(win.WindowSpec("y", 540, 600), win.WindowSpec("x", 580, 650), rule=win.RULE_ANY)
-    # Evening comes before the morning on the trading day.
-    assert win.pair_verdict(win.WindowSpec("y", 1080, 1199), win.RTH) == "valid"
-
-
-def test_resolution_choice():
-    assert win.choose_resolution([win.RTH, win.ON]) == "30m"
-    for w in (win.WindowSpec("a", 515, 959), win.WindowSpec("b", 510, 958)):
-        assert win.choose_resolution([w]) == "1m"
-    assert win.choose_resolution([win.RTH, win.WindowSpec("c", 540, 554)]) == "1m"
-    with pytest.raises(ValueError):
-        win.choose_resolution([])
-
-
-def test_missing_policy_validation():
-    with pytest.raises(ValueError):
-        win.MissingPolicy(win.MODE_STRICT, 0.1, 0.0)
-    for bad in (-0.01, 1.01):
-        with pytest.raises(ValueError):
-            win.MissingPolicy.tolerant(bad)
-    p = win.MissingPolicy.tolerant(0.1, 0.0)
-    assert p.tolerance_for("X") == 0.1 and p.tolerance_for("Y") == 0.0
+def test_pair_verdicts_follow_the_minutes_of_both_windows(spark):
+    cases = [(540, 600, 580, 650), (600, 700, 510, 599), (1080, 1199, 510, 959), (1020, 509, 510, 959), (1000, 1030, 510, 600),
+             (510, 600, 1000, 1030), (1020, 1019, 510, 600), (510, 959, 1020, 509), (1400, 10, 11, 12), (960, 1019, 1020, 1100)]
+
+    def expected(ys, ye, xs, xe):
+        y, x = ([(s + k) % 1440 for k in range((e - s) % 1440 + 1)] for s, e in ((ys, ye), (xs, xe)))
+        if set(y) & set(x):
+            return "overlap"
+        if any({1019, 1020} <= set(w) for w in (y, x)):
+            return "straddles_rollover"
+        return "valid" if (y[-1] - 1020) % 1440 < (x[0] - 1020) % 1440 else "order"
+
+    rows = spark.createDataFrame(cases, "ys int, ye int, xs int, xe int")
+    got = rows.select("*", win.pair_verdict(*map(F.col, rows.columns)).alias("verdict")).collect()
+    assert [r.verdict for r in got] == [expected(*c) for c in cases]
+
+
+def test_analyses_refuse_windows_out_of_order(spark, data_root):
+    from sessionbars.operators import window_metrics as wm
+    from sessionbars.sources import tables
+
+    bars = tables.minute_bars(spark, f"{data_root}/sf0.001")
+    with pytest.raises(Exception, match="RTH must end before ON starts: order"):
+        wm.window_pair(bars, x=win.ON, y=win.RTH).collect()
+
+
+def test_saved_windows_match_a_plain_replay(spark, data_root):
+    from collections import Counter
+
+    from sessionbars.operators import saved_windows
+    from sessionbars.sources import tables
+
+    base = f"{data_root}/odd"
+    windows = tables.time_windows(spark, base)
+    valid = {w.name: {(w.start + k) % 1440 for k in range((w.end - w.start) % 1440 + 1)} for w in saved_windows.window_list(windows)}
+    bars = tables.minute_bars(spark, base)
+    minutes = Counter(r.ct_minute_of_day for r in bars.select("instrument_id", "ts_start_utc", "trading_date_ct_int", "ct_minute_of_day").distinct().collect())
+    got = {r.window_name: r["count"] for r in saved_windows.window_slice(bars, windows).groupBy("window_name").count().collect()}
+    assert got == {n: c for n, held in valid.items() if (c := sum(minutes[m] for m in held))}
+    assert saved_windows.window_pair_rules(windows).count() == len(valid) * (len(valid) - 1)
+
+
+def test_matrix_agrees_with_the_single_pair(spark, data_root):
+    from sessionbars.operators import analyses, saved_windows
+    from sessionbars.sources import tables
+
+    base = f"{data_root}/sf0.001"
+    bars = tables.minute_bars(spark, base)
+    one = analyses.range_break_summary(analyses.range_break_daily(bars)).collect()
+    many = saved_windows.range_break_matrix(bars, tables.time_windows(spark, base)).where("y_name = 'ON' and x_name = 'RTH'").collect()
+    fields = ["instrument_id", "days_in_range", "total_days_evaluated", "break_up_count", "break_down_count", "no_break_count"]
+    assert sorted(tuple(r[f] for f in fields) for r in one) == sorted(tuple(r[f] for f in fields) for r in many)
 
 
 @pytest.mark.parametrize("observed, expected, tol, complete, reason", [

@@ -4,12 +4,13 @@ import datetime
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from sessionbars import schemas
 from sessionbars.operators import merge, rollup
 from sessionbars.plans import import_job
-from sessionbars.sources.store import BarStore
+from sessionbars.sources.store import BarStore, cut_lineage
 
 KEY = ("instrument_id", "ts_start_utc")
 
@@ -108,6 +109,102 @@ def test_end_to_end_load_two_buckets_and_failed_audit(spark, scratch_dir):
     assert store.read("import_runs").count() == 2
 
 
+def _one_load(spark, load_id, first, values, policy="overwrite", symbol="ES"):
+    """A made-up vendor load of one-minute bars from `first` on, closing at the given values."""
+    header = ["datetime", "open", "high", "low", "last", "volume", "# of Trades"]
+    loads = spark.createDataFrame([(load_id, f"{load_id}.csv", symbol, "America/Chicago", policy,
+                                    datetime.datetime(2025, 2, load_id), header)], schemas.BAR_LOADS)
+    rows = [(load_id, f"{load_id}.csv", k + 2, [(first + datetime.timedelta(minutes=k)).strftime("%Y-%m-%d %H:%M"), str(v), str(v), str(v), str(v), "1", "1"])
+            for k, v in enumerate(values)]
+    return loads, spark.createDataFrame(rows, schemas.LOAD_ROWS)
+
+
+def _empty_store(spark, folder):
+    store = BarStore(spark, folder)
+    store.initialise(*(spark.createDataFrame([], s) for s in (schemas.INSTRUMENTS, schemas.MINUTE_BARS, schemas.IMPORT_RUNS, schemas.BARS_30M)))
+    return store
+
+
+def _content(store):
+    audit = store.read("import_runs").drop("started_at_utc", "finished_at_utc")
+    return [sorted(map(str, df.collect())) for df in (store.read("instruments"), store.read("minute_bars"), store.read("bars_30m"), audit)]
+
+
+def test_repeating_an_old_import_keeps_later_ones(spark, scratch_dir):
+    store = _empty_store(spark, scratch_dir)
+    a, b = (_one_load(spark, k, datetime.datetime(2025, 1, 6, 9, 0), [k] * 20) for k in (1, 2))
+    for loads in (a, b):
+        import_job.import_loads(spark, scratch_dir, *loads)
+    before = _content(store)
+    assert [r.import_id for r in import_job.import_loads(spark, scratch_dir, *a).audit.collect()] == [1]
+    assert _content(store) == before
+    assert {r.close for r in store.read("minute_bars").collect()} == {2.0}
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_a_rerun_after_a_stop_ends_the_same(spark, scratch_dir, monkeypatch, writes):
+    load = _one_load(spark, 1, datetime.datetime(2025, 1, 31, 9, 0), range(1, 21))
+    whole = _empty_store(spark, os.path.join(scratch_dir, "whole"))
+    import_job.import_loads(spark, whole.root, *load)
+    stopped, done = _empty_store(spark, os.path.join(scratch_dir, "stopped")), []
+
+    def until_stop(write):
+        def run(*args):
+            if len(done) == writes:
+                raise RuntimeError("stopped")
+            done.append(write(*args))
+        return run
+
+    for name in ("append", "replace_months"):
+        monkeypatch.setattr(BarStore, name, until_stop(getattr(BarStore, name)))
+    with pytest.raises(RuntimeError, match="stopped"):
+        import_job.import_loads(spark, stopped.root, *load)
+    monkeypatch.undo()
+    import_job.import_loads(spark, stopped.root, *load)
+    assert _content(stopped) == _content(whole)
+    assert stopped.read("minute_bars").count() == 20
+
+
+def test_an_overwritten_bar_leaves_its_wrong_month(spark, scratch_dir):
+    store = _empty_store(spark, scratch_dir)
+    load = _one_load(spark, 1, datetime.datetime(2025, 1, 6, 9, 0), range(1, 21))
+    import_job.import_loads(spark, scratch_dir, *load)
+    # One bar is filed under a month of its own, as a made-up earlier fault.
+    wrong = F.when(F.col("ct_minute_of_day") == 545, 20240301).otherwise(F.col("trading_date_ct_int")).alias("trading_date_ct_int")
+    bars = store.read("minute_bars")
+    moved = bars.select(*[wrong if c == "trading_date_ct_int" else c for c in bars.columns]).transform(cut_lineage)
+    store.overwrite("minute_bars", moved)
+    store.overwrite("bars_30m", rollup.rollup_30m(moved))
+    import_job.import_loads(spark, scratch_dir, *_one_load(spark, 2, datetime.datetime(2025, 1, 6, 9, 0), range(2, 22)))
+    stored = store.read("minute_bars")
+    assert (stored.count(), stored.select("ts_start_utc").distinct().count()) == (20, 20)
+    got, want = (df.drop("derived_from_import_id") for df in (store.read("bars_30m"), rollup.rollup_30m(stored)))
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_interleaved_loads_arrive_whole(spark, scratch_dir):
+    from sessionbars.streaming import load_stream
+    loads, rows = (x.unionByName(y) for x, y in zip(
+        *(_one_load(spark, k, datetime.datetime(2025, 1, 6, 8 + k, 0), range(1, 21)) for k in (1, 2)), strict=True))
+    source = os.path.join(scratch_dir, "rows")
+    for part in ("line <= 11", "line > 11"):
+        rows.where(part).coalesce(1).write.mode("append").parquet(source)
+    stores = [_empty_store(spark, os.path.join(scratch_dir, n)) for n in ("batch", "stream")]
+    import_job.import_loads(spark, stores[0].root, loads, rows)
+    for _ in range(2):  # the second run is a restart
+        load_stream.run_load_stream(spark, stores[1].root, loads, source, os.path.join(scratch_dir, "out"))
+    assert _content(stores[0]) == _content(stores[1])
+
+
+def test_paths_mean_what_spark_takes_them_for(spark, data_root, scratch_dir):
+    from sessionbars.sources import tables
+    base = os.path.join(data_root, "sf0.001")
+    assert tables.minute_bars(spark, f"file:{base}").count() == tables.minute_bars(spark, base).count() > 0
+    assert tables.minute_bars(spark, scratch_dir).count() == 0
+    with pytest.raises(FileNotFoundError):
+        tables.minute_bars(spark, os.path.join(scratch_dir, "nowhere"))
+
+
 def test_range_rebuild_equals_full_rollup(spark, data_root):
     from sessionbars.sources import tables
     base = os.path.join(data_root, "sf0.001")
