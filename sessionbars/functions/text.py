@@ -73,21 +73,26 @@ def local_time_from_parts(fmt: Column, tokens: Column) -> Column:
     return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
-def valid_zone_names(spark: SparkSession | None = None) -> list[str]:
-    """IANA zone names usable for conversion: the tz database names that the JVM also knows.
+# Legacy tz database names that the JVM does not list, and zones it does list with the same clock.
+LEGACY_ZONES = {"EST": "Etc/GMT+5", "MST": "Etc/GMT+7", "HST": "Etc/GMT+10", "ROC": "Asia/Taipei",
+                "GMT+0": "Etc/GMT", "GMT-0": "Etc/GMT"}
 
-    Names are case-sensitive and exact. Legacy aliases the JVM lacks (for example
-    'EST') and pseudo-zones such as 'localtime' are not accepted.
+
+def valid_zone_names(spark: SparkSession) -> list[str]:
+    """IANA zone names usable for conversion: the tz database names that the JVM knows, and `LEGACY_ZONES`.
+
+    Names are case-sensitive and exact. Pseudo-zones such as 'localtime' are not accepted.
     """
-    names = set(zoneinfo.available_timezones()) - {"localtime", "Factory"}
-    jvm = getattr(spark, "_jvm", None) if spark is not None else None
-    if jvm is not None:
-        try:
-            joined = jvm.java.lang.String.join("\n", jvm.java.time.ZoneId.getAvailableZoneIds())
-            names &= set(joined.split("\n"))
-        except Exception:
-            pass
-    return sorted(names)
+    jvm = spark._jvm
+    known = set(jvm.java.lang.String.join("\n", jvm.java.time.ZoneId.getAvailableZoneIds()).split("\n"))
+    names = (set(zoneinfo.available_timezones()) - {"localtime", "Factory"}) & known
+    return sorted(names | set(LEGACY_ZONES))
+
+
+def conversion_zone(name: Column) -> Column:
+    """The zone name to convert with: the name itself, or the equivalent of a legacy one."""
+    pairs = [F.lit(part) for pair in LEGACY_ZONES.items() for part in pair]
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), name), name)
 
 
 def in_name_list(c: Column, names: list[str]) -> Column:

@@ -104,8 +104,34 @@ def _settle(df: DataFrame, keys: list[str], derived: list[str]) -> DataFrame:
 
 
 def _zone_flags(bar_loads: DataFrame, zones: list[str]) -> DataFrame:
-    return bar_loads.select("load_id", F.col("input_timezone").alias("zone"),
-                            text.in_name_list(F.col("input_timezone"), zones).alias("_zone_ok"))
+    zone = F.col("input_timezone")
+    return bar_loads.select("load_id", zone.alias("zone"), text.conversion_zone(zone).alias("_tz"),
+                            text.in_name_list(zone, zones).alias("_zone_ok"))
+
+
+def _with_times(records: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns `keep` of each record, and its trimmed time cell `_t_time` parsed in the zone `_tz`.
+
+    Adds `kind`, `local_time`, `ts_utc` and `is_nonexistent`; a blank cell leaves both times NULL.
+    """
+    t = F.col("_t_time")
+    digits = t.rlike(r"^[0-9]+$")
+    epoch = F.when(digits, t.try_cast("bigint"))
+    df = records.select(*keep, "_tz", "_zone_ok", F.when(epoch <= text.MAX_EPOCH_SECONDS, epoch).alias("_epoch"),
+                        F.when(~digits, text.local_time_format(t)).alias("_fmt"),
+                        F.regexp_extract_all(t, F.lit("[0-9]+"), 0).alias("_tok"))
+    df = df.select(*keep, "_tz", "_zone_ok", "_epoch",
+                   text.local_time_from_parts(F.col("_fmt"), F.col("_tok")).alias("local_time"))
+    local, z = F.col("local_time"), F.col("_tz")
+    conv = F.when(F.col("_zone_ok") & local.isNotNull(), cal.local_to_epoch(local, z))
+    df = df.select("*", conv.alias("_conv"))
+    back = F.convert_timezone(F.lit("UTC"), z, cal.utc_wall(F.col("_conv")))
+    df = df.select("*", F.when(F.col("_conv").isNotNull(), back != local).alias("_gap"))
+    has_epoch = F.col("_epoch").isNotNull()
+    return df.select(
+        *keep, F.when(has_epoch, "epoch").when(local.isNotNull(), "local").otherwise("bad").alias("kind"), "local_time",
+        F.when(has_epoch, F.col("_epoch")).when(~F.col("_gap"), F.col("_conv")).alias("ts_utc"),
+        F.when(has_epoch, False).otherwise(F.col("_gap")).alias("is_nonexistent"))
 
 
 def parse_timestamps(scan: DataFrame, bar_loads: DataFrame, zones: list[str]) -> DataFrame:
@@ -115,31 +141,10 @@ def parse_timestamps(scan: DataFrame, bar_loads: DataFrame, zones: list[str]) ->
     load's zone; a time in a spring-forward gap is flagged nonexistent with a NULL
     instant, and a repeated autumn time takes the earlier instant.
     """
-    df = (scan.select("load_id", "line", text.strip_ws(F.col("time_raw")).alias("_t"))
-          .where(F.col("_t") != "")
-          .join(_zone_flags(bar_loads, zones), "load_id"))
-    t = F.col("_t")
-    digits = t.rlike(r"^[0-9]+$")
-    df = df.select("load_id", "line", "zone", "_zone_ok", "_t", digits.alias("_digits"),
-                   F.when(~digits, text.local_time_format(t)).alias("_fmt"),
-                   F.regexp_extract_all(t, F.lit("[0-9]+"), 0).alias("_tok"))
-    epoch = F.when(F.col("_digits"), t.try_cast("bigint"))
-    epoch = F.when(epoch <= text.MAX_EPOCH_SECONDS, epoch)
-    local = text.local_time_from_parts(F.col("_fmt"), F.col("_tok"))
-    df = df.select("load_id", "line", "zone", "_zone_ok", epoch.alias("_epoch"), local.alias("local_time"))
-    z = F.col("zone")
-    conv = F.when(F.col("_zone_ok") & F.col("local_time").isNotNull(), cal.local_to_epoch(F.col("local_time"), z))
-    back = F.when(conv.isNotNull(), F.convert_timezone(F.lit("UTC"), z, cal.utc_wall(conv)))
-    df = df.withColumn("_conv", conv).withColumn("_back", back)
-    nonexistent = F.col("_back") != F.col("local_time")
-    kind = (F.when(F.col("_epoch").isNotNull(), F.lit("epoch"))
-            .when(F.col("local_time").isNotNull(), F.lit("local")).otherwise(F.lit("bad")))
-    ts = F.when(F.col("_epoch").isNotNull(), F.col("_epoch")).when(~nonexistent, F.col("_conv"))
-    is_nonexistent = (F.when(F.col("_epoch").isNotNull(), F.lit(False))
-                      .when(F.col("local_time").isNotNull() & F.col("_zone_ok"), nonexistent))
-    out = df.select("load_id", "line", kind.alias("kind"), "local_time", ts.alias("ts_utc"),
-                    is_nonexistent.alias("is_nonexistent"))
-    return _settle(out, ["load_id", "line"], ["kind", "local_time", "ts_utc", "is_nonexistent"])
+    cells = (scan.select("load_id", "line", text.strip_ws(F.col("time_raw")).alias("_t_time"))
+             .where(F.col("_t_time") != "").join(_zone_flags(bar_loads, zones), "load_id"))
+    return _settle(_with_times(cells, ["load_id", "line"]), ["load_id", "line"],
+                   ["kind", "local_time", "ts_utc", "is_nonexistent"])
 
 
 def localize_to_utc(parsed: DataFrame, bar_loads: DataFrame, zones: list[str]) -> DataFrame:
@@ -152,7 +157,7 @@ def localize_to_utc(parsed: DataFrame, bar_loads: DataFrame, zones: list[str]) -
     """
     df = parsed.where(F.col("kind") == "local").select("load_id", "line", "local_time") \
         .join(_zone_flags(bar_loads, zones), "load_id")
-    z = F.col("zone")
+    z = F.col("_tz")
     w = F.col("local_time")
     wall_epoch = cal.wall_to_epoch_utc(w)  # the wall time read as if it were UTC
 
@@ -182,54 +187,48 @@ def localize_to_utc(parsed: DataFrame, bar_loads: DataFrame, zones: list[str]) -
     return _settle(out, ["load_id", "line", "zone", "local_time"], ["ts_utc", "offset_minutes", "status"])
 
 
-def _checked_records(scan: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Every scanned record with its parsed fields and the first rule it breaks (NULL if none)."""
-    trimmed = scan.select("load_id", "line", *[text.strip_ws(F.col(f"{f}_raw")).alias(f"_t_{f}") for f in FIELDS],
-                          *[F.col(f"{f}_raw").isNull().alias(f"_null_{f}") for f in FIELDS])
-    typed = trimmed.select(
-        "*", *[text.parse_number(F.col(f"_t_{f}")).alias(f"_v_{f}") for f in ("open", "high", "low", "close")],
-        *[text.parse_count(F.col(f"_t_{f}")).alias(f"_v_{f}") for f in ("volume", "trades")])
-    df = typed.join(parsed.select("load_id", "line", "kind", "local_time", "ts_utc"), ["load_id", "line"], "left")
-    blank = {f: F.col(f"_null_{f}") | (F.col(f"_t_{f}") == "") for f in FIELDS}
-    values = {f: F.col(f"_v_{f}") for f in FIELDS if f != "time"}
-    prices = {f: values[f] for f in ("open", "high", "low", "close")}
-    counts = {f: values[f] for f in ("volume", "trades")}
-    reason = None
-    steps: list[tuple[Column, str]] = [(blank[f], f"missing {REASON_LABELS[f]}") for f in FIELDS]
-    steps.append((F.col("kind") == "bad", "bad timestamp"))
-    steps += [(values[f].isNull(), f"bad {REASON_LABELS[f]}") for f in ("open", "high", "low", "close", "volume",
-                                                                          "trades")]
-    steps += [(values["volume"] < 0, "volume must be >= 0"), (values["trades"] < 0, "trades_count must be >= 0"),
-              (values["high"] < values["low"], "high must be >= low")]
-    for cond, label in steps:
-        reason = F.when(cond, F.lit(label)) if reason is None else reason.when(cond, F.lit(label))
-    out = df.select("load_id", "line", "ts_utc", "local_time",
-                    prices["open"].alias("open"), prices["high"].alias("high"), prices["low"].alias("low"),
-                    prices["close"].alias("close"), counts["volume"].alias("volume"),
-                    counts["trades"].alias("trades_count"), reason.alias("reason"))
-    return _settle(out, ["load_id", "line", "ts_utc", "local_time"],
-                   ["open", "high", "low", "close", "volume", "trades_count", "reason"])
-
-
-def validate_bars(scan: DataFrame, parsed: DataFrame) -> DataFrame:
+def checked_records(scan: DataFrame, bar_loads: DataFrame, zones: list[str]) -> DataFrame:
+    """Every scanned record as a typed bar with the first rule it breaks (`reason`, NULL if none).
+
+    One pass over the records: only the small table of loads is joined, for the time zone.
+    """
+    numbers = ("open", "high", "low", "close")
+    counts = ("volume", "trades")
+    cells = scan.select("load_id", "line", *[F.coalesce(text.strip_ws(F.col(f"{f}_raw")), F.lit("")).alias(f"_t_{f}")
+                                             for f in FIELDS]).join(_zone_flags(bar_loads, zones), "load_id")
+    df = _with_times(cells, ["load_id", "line", *[f"_t_{f}" for f in FIELDS]])
+    df = df.select("load_id", "line", "kind", "local_time", "ts_utc", *[f"_t_{f}" for f in FIELDS],
+                   *[text.parse_number(F.col(f"_t_{f}")).alias(f) for f in numbers],
+                   *[text.parse_count(F.col(f"_t_{f}")).alias(f) for f in counts])
+    rules = [(F.col(f"_t_{f}") == "", f"missing {REASON_LABELS[f]}") for f in FIELDS]
+    rules.append((F.col("kind") == "bad", "bad timestamp"))
+    rules += [(F.col(f).isNull(), f"bad {REASON_LABELS[f]}") for f in (*numbers, *counts)]
+    rules += [(F.col("volume") < 0, "volume must be >= 0"), (F.col("trades") < 0, "trades_count must be >= 0"),
+              (F.col("high") < F.col("low"), "high must be >= low")]
+    reason = F.coalesce(*[F.when(broken, label) for broken, label in rules])
+    out = df.select("load_id", "line", "ts_utc", "local_time", *numbers, "volume",
+                    F.col("trades").alias("trades_count"), reason.alias("reason"))
+    return _settle(out, ["load_id", "line"], out.columns[2:])
+
+
+def validate_bars(checked: DataFrame) -> DataFrame:
     """Records passing every rule, as typed bars (ts_utc NULL for nonexistent or bad-zone local times)."""
-    return _checked_records(scan, parsed).where(F.col("reason").isNull()).drop("reason")
+    return checked.where(F.col("reason").isNull()).drop("reason")
 
 
-def reject_report(scan: DataFrame, parsed: DataFrame) -> DataFrame:
+def reject_report(checked: DataFrame) -> DataFrame:
     """Rejected records with their line and the first rule they break."""
-    return _checked_records(scan, parsed).where(F.col("reason").isNotNull()).select("load_id", "line", "reason")
+    return checked.where(F.col("reason").isNotNull()).select("load_id", "line", "reason")
 
 
-def reject_counts(bar_loads: DataFrame, load_rows: DataFrame, scan: DataFrame, parsed: DataFrame,
-                  first_n: int = 10, bucket_lines: int = 1024, checked: DataFrame | None = None) -> DataFrame:
+def reject_counts(bar_loads: DataFrame, load_rows: DataFrame, checked: DataFrame,
+                  first_n: int = 10, bucket_lines: int = 1024) -> DataFrame:
     """Read, accepted and rejected records per load, and the first issues of loads with nothing usable.
 
     The first issues of a load come from line buckets: each bucket keeps its `first_n`
     lowest rejected lines, and only the lowest buckets holding the first `first_n`
     rejects are merged, so no task ever holds a whole load's rejects.
     """
-    checked = checked if checked is not None else _checked_records(scan, parsed)
     heads = header_resolve(bar_loads).where(F.col("missing") == "").select("load_id")
     read = load_rows.groupBy("load_id").agg(F.count(F.lit(1)).alias("row_count_read"))
     per_load = checked.groupBy("load_id").agg(
@@ -360,18 +359,23 @@ class LoadChecks:
     def parsed(self) -> DataFrame:
         return parse_timestamps(self.scan, self.bar_loads, self.zones)
 
+    @cached_property
+    def records(self) -> DataFrame:
+        """Every scanned record as a typed bar with the first rule it breaks; lazy, for jobs that read it once."""
+        return checked_records(self.scan, self.bar_loads, self.zones)
+
     @cached_property
     def checked(self) -> DataFrame:
-        """Every scanned record with its parsed fields and reason, computed once for all consumers."""
-        return cut_lineage(_checked_records(self.scan, self.parsed))
+        """The same records written once, for jobs that read them several times."""
+        return cut_lineage(self.records)
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return self.checked.where(F.col("reason").isNull()).drop("reason")
+        return validate_bars(self.checked)
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return self.checked.where(F.col("reason").isNotNull()).select("load_id", "line", "reason")
+        return reject_report(self.checked)
 
     @cached_property
     def cadence(self) -> DataFrame:
@@ -382,13 +386,7 @@ class LoadChecks:
         return cut_lineage(load_outcomes(self.bar_loads, self.preflight, self.accepted, self.cadence))
 
     def reject_counts(self) -> DataFrame:
-        return reject_counts(self.bar_loads, self.load_rows, self.scan, self.parsed, checked=self.checked)
+        return reject_counts(self.bar_loads, self.load_rows, self.checked)
 
     def localized(self) -> DataFrame:
         return localize_to_utc(self.parsed, self.bar_loads, self.zones)
-
-    def calendar_fields(self) -> DataFrame:
-        return trading_day_fields(self.accepted)
-
-    def duplicate_keys(self) -> DataFrame:
-        return batch_duplicate_keys(self.accepted)

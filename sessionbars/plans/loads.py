@@ -65,11 +65,11 @@ def localize_to_utc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _checks(spark, base_dir).accepted
+    return ingest.validate_bars(_checks(spark, base_dir).records)
 
 
 def reject_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _checks(spark, base_dir).rejects
+    return ingest.reject_report(_checks(spark, base_dir).records)
 
 
 def reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,11 +85,11 @@ def load_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trading_day_fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _checks(spark, base_dir).calendar_fields()
+    return ingest.trading_day_fields(validate_bars(spark, base_dir))
 
 
 def batch_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _checks(spark, base_dir).duplicate_keys()
+    return ingest.batch_duplicate_keys(validate_bars(spark, base_dir))
 
 
 def symbol_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
