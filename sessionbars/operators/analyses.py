@@ -91,6 +91,34 @@ def range_break_summary(daily: DataFrame, group_cols: list[str] | None = None) -
     return agg.select(*out)
 
 
+def breakout_retrace(bars: DataFrame, x: DayWindow = win.RTH, y: DayWindow = win.ON,
+                     x_tolerance: float = 0.05, y_tolerance: float = 0.10) -> DataFrame:
+    """When X first breaks Y's high ('up') or low ('down'), how far it runs and when it comes back.
+
+    One row per included day and direction with a break. The price is back at the level with the first
+    later bar that touches it; `extension` is the greatest distance from the level before that.
+    """
+    daily = range_break_daily(bars, x, y, x_tolerance, y_tolerance)
+    # A fall below the low is a rise above it with all prices negated.
+    sides = F.array(
+        F.struct(F.lit("up").alias("direction"), F.lit(1).alias("sign"), F.col("y_high").alias("level"), F.col("broke_up").alias("broke")),
+        F.struct(F.lit("down").alias("direction"), F.lit(-1).alias("sign"), F.col("y_low").alias("level"), F.col("broke_down").alias("broke")))
+    breaks = daily.where("broke_either").select(*DAY_KEY, F.inline(sides)).where("broke").drop("broke")
+    inside = bars.where(win.minute_in_window("ct_minute_of_day", x.start, x.end)).select(*DAY_KEY, "ts_start_utc", "high", "low")
+    far = F.when(F.col("sign") > 0, F.col("high") - F.col("level")).otherwise(F.col("level") - F.col("low"))
+    near = F.when(F.col("sign") > 0, F.col("low") - F.col("level")).otherwise(F.col("level") - F.col("high"))
+    rows = inside.join(breaks, DAY_KEY).select(*DAY_KEY, "direction", "level", "ts_start_utc", far.alias("_far"), near.alias("_near"))
+    ts = F.col("ts_start_utc")
+    day_side = Window.partitionBy(*DAY_KEY, "direction")
+    rows = rows.withColumn("breakout_ts", F.min(F.when(F.col("_far") > 0, ts)).over(day_side))
+    rows = rows.withColumn("retrace_ts", F.min(F.when((ts > F.col("breakout_ts")) & (F.col("_near") <= 0), ts)).over(day_side))
+    runs = (ts >= F.col("breakout_ts")) & (F.col("retrace_ts").isNull() | (ts < F.col("retrace_ts")))
+    return (rows.where(runs).groupBy(*DAY_KEY, "direction", "level", "breakout_ts", "retrace_ts")
+            .agg(F.max("_far").alias("extension"))
+            .select(*DAY_KEY, "direction", "level", "breakout_ts", "retrace_ts",
+                    F.floor((F.col("retrace_ts") - F.col("breakout_ts")) / 60).alias("minutes_to_retrace"), "extension"))
+
+
 def _rolling(df: DataFrame, included: Column, hit: Column, length: int, order_col: str,
              names: tuple[str, str, str, str]) -> DataFrame:
     frame = Window.partitionBy("instrument_id").orderBy(order_col).rowsBetween(1 - length, 0)

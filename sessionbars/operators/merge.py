@@ -57,8 +57,11 @@ def load_batches(bar_loads: DataFrame, accepted: DataFrame, outcomes: DataFrame,
         *VALUES, F.col("load_id").alias("source_import_id"))
 
 
-def _stored_keys(store: DataFrame) -> DataFrame:
-    return store.select(*KEY).distinct().withColumn("_in_store", F.lit(True))
+def _stored_keys(store: DataFrame, batches: DataFrame) -> DataFrame:
+    """The delivered keys that the store holds, with the trading months they are filed under."""
+    month = (F.col("trading_date_ct_int") / 100).cast("int")
+    return (store.select(*KEY, month.alias("_month")).join(batches.select(*KEY), KEY, "left_semi")
+            .groupBy(*KEY).agg(F.collect_set("_month").alias("_stored_months")))
 
 
 def sequenced(batches: DataFrame, store: DataFrame, policy: str | None = None) -> DataFrame:
@@ -66,15 +69,16 @@ def sequenced(batches: DataFrame, store: DataFrame, policy: str | None = None) -
 
     Adds `_present` (the key existed when the load applied), `_writes` (the load
     writes the row: a new key, or an overwrite) and `_prev` (the values the key held
-    from an earlier load's write, NULL if only the original store held it).
+    from an earlier load's write, NULL if only the original store held it), and
+    `_stored_months`, the months where the original store files the key.
     `policy` forces one policy for all loads; None uses each load's own.
     """
     pol = F.lit(policy) if policy else F.col("merge_policy")
-    df = batches.join(_stored_keys(store), KEY, "left").withColumn("_policy", pol)
+    df = batches.join(_stored_keys(store, batches), KEY, "left").withColumn("_policy", pol)
     w = Window.partitionBy(*KEY).orderBy(*[F.col(c) for c in ("requested_at", "load_id")])
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_rank", F.row_number().over(w))
-    present = F.coalesce(F.col("_in_store"), F.lit(False)) | (F.col("_rank") > 1)
+    present = F.col("_stored_months").isNotNull() | (F.col("_rank") > 1)
     df = df.withColumn("_present", present)
     df = df.withColumn("_writes", ~F.col("_present") | (F.col("_policy") == "overwrite"))
     prev = F.last(F.when(F.col("_writes"), F.struct(*VALUES)), ignorenulls=True).over(earlier)
@@ -117,7 +121,8 @@ def correction_diff(store: DataFrame, seq: DataFrame) -> DataFrame:
         return df.where(differs).select(*cols)
 
     from_loads = out(upd.where(F.col("_prev").isNotNull()), {c: F.col(f"_prev.{c}") for c in VALUES})
-    stored = store.distinct().select(*KEY, *[F.col(c).alias(f"_s_{c}") for c in VALUES])
+    # Only rows of changed keys are compared as whole rows, not the whole store.
+    stored = store.join(upd.select(*KEY), KEY, "left_semi").distinct().select(*KEY, *[F.col(c).alias(f"_s_{c}") for c in VALUES])
     from_store = out(upd.where(F.col("_prev").isNull()).join(stored, KEY),
                      {c: F.col(f"_s_{c}") for c in VALUES})
     return from_loads.unionByName(from_store)
@@ -150,15 +155,16 @@ def late_bar_report(store: DataFrame, batches: DataFrame) -> DataFrame:
 def load_overlap_pairs(batches: DataFrame) -> DataFrame:
     """Pairs of successful loads delivering the same instrument minutes, and how many disagree.
 
-    Keys are grouped by their delivery signature (the loads delivering the key, each
-    with its values). Pairs are formed once per signature and weighted by its key
-    count, instead of once per key; runs of minutes delivered by the same loads
-    share one signature.
+    Keys are grouped by their delivery signature: the loads delivering the key, each with
+    the place of the first load that has the same values. Prices aren't part of it, so the minutes
+    that the same loads deliver share few signatures, and pairs are formed once per
+    signature and weighted by its key count.
     """
     item = F.struct("requested_at", "load_id", F.struct(*VALUES).alias("v"))
-    per_key = batches.groupBy(*KEY).agg(F.array_sort(F.collect_list(item)).alias("_sig"))
-    sigs = (per_key.where(F.size("_sig") > 1).groupBy("instrument_id", "_sig")
-            .agg(F.count(F.lit(1)).alias("_keys")))
+    per_key = batches.groupBy(*KEY).agg(F.array_sort(F.collect_list(item)).alias("_all")).where(F.size("_all") > 1)
+    values = F.transform("_all", lambda d: d["v"])
+    signature = F.transform("_all", lambda d: F.struct(d["load_id"].alias("load_id"), F.array_position(values, d["v"]).alias("v")))
+    sigs = per_key.groupBy("instrument_id", signature.alias("_sig")).agg(F.count(F.lit(1)).alias("_keys"))
     n = F.size("_sig")
     a = sigs.select("*", F.explode(F.sequence(F.lit(0), n - 2)).alias("_i"))
     pairs = a.select("*", F.explode(F.sequence(F.col("_i") + 1, n - 1)).alias("_j"))

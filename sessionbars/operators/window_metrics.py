@@ -12,6 +12,12 @@ the (instrument_id, trading_date_ct_int) partitioning, so it adds no shuffle:
    a fixed-width HashAggregate), max high, min low, sums, and the number of distinct
    instants in the window.
 
+Bars outside all windows are dropped before the shuffle. The days that are left without a bar come
+back from a separate list of instrument-days, which is aggregated before it is shuffled.
+
+30-minute bars can take the place of one-minute bars where all windows begin and end on a half hour:
+their `bar_count_1m` then counts, instead of one for each instant.
+
 The result has one struct column per window; `explode_windows` turns it into one row
 per window, so every day of an instrument appears for every window, with NULL prices
 and zero counts where the window is empty.
@@ -20,6 +26,8 @@ and zero counts where the window is empty.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,66 +43,61 @@ def _c(i: int, name: str) -> str:
     return f"_w{i}_{name}"
 
 
-def day_window_aggregates(bars: DataFrame, windows: Sequence[DayWindow], values: bool = True) -> DataFrame:
+def day_window_aggregates(bars: DataFrame, windows: Sequence[DayWindow]) -> DataFrame:
     """One row per instrument and trading day with a struct column `w<i>` per window.
 
     Each struct holds open, high, low, close, range, volume, trades_count and
     bar_count of the distinct stored rows whose stored minute lies in the window.
-    With `values=False` only bar_count is computed (coverage-only jobs).
     """
-    cols = ["instrument_id", "trading_date_ct_int", "ct_minute_of_day", "ts_start_utc"]
-    if values:
-        cols += ["open", "high", "low", "close", "volume", "trades_count"]
+    in_any = reduce(or_, [win.minute_in_window("ct_minute_of_day", w.start, w.end) for w in windows])
     # Distinct over every stored column keeps rows that differ only in lineage.
-    base = distinct_bars(bars).select(*cols)
+    base = distinct_bars(bars.where(in_any))
+    held = F.col("bar_count_1m") if "bar_count_1m" in bars.columns else None
 
     lvl1 = []
     for i, w in enumerate(windows):
         inside = win.minute_in_window("ct_minute_of_day", w.start, w.end)
-        lvl1.append(F.max(inside).alias(_c(i, "in")))
-        if values:
-            lvl1 += [
-                F.min(F.when(inside, F.col("open"))).alias(_c(i, "open")),
-                F.max(F.when(inside, F.col("high"))).alias(_c(i, "high")),
-                F.min(F.when(inside, F.col("low"))).alias(_c(i, "low")),
-                F.min(F.when(inside, F.col("close"))).alias(_c(i, "close")),
-                F.sum(F.when(inside, F.col("volume"))).alias(_c(i, "volume")),
-                F.sum(F.when(inside, F.col("trades_count"))).alias(_c(i, "trades")),
-            ]
+        count = F.max(inside.cast("int")) if held is None else F.sum(F.when(inside, held).otherwise(0))
+        lvl1 += [
+            F.max(inside).alias(_c(i, "in")),
+            count.alias(_c(i, "bar_count")),
+            F.min(F.when(inside, F.col("open"))).alias(_c(i, "open")),
+            F.max(F.when(inside, F.col("high"))).alias(_c(i, "high")),
+            F.min(F.when(inside, F.col("low"))).alias(_c(i, "low")),
+            F.min(F.when(inside, F.col("close"))).alias(_c(i, "close")),
+            F.sum(F.when(inside, F.col("volume"))).alias(_c(i, "volume")),
+            F.sum(F.when(inside, F.col("trades_count"))).alias(_c(i, "trades")),
+        ]
     per_instant = base.groupBy(*DAY_KEY, "ts_start_utc").agg(*lvl1)
 
     lvl2 = []
     for i, _ in enumerate(windows):
-        present = F.col(_c(i, "in"))
-        lvl2.append(F.count_if(present).alias(_c(i, "bar_count")))
-        if values:
-            order_key = F.when(present, F.col("ts_start_utc"))
-            lvl2 += [
-                F.min_by(F.col(_c(i, "open")), order_key).alias(_c(i, "open")),
-                F.max(_c(i, "high")).alias(_c(i, "high")),
-                F.min(_c(i, "low")).alias(_c(i, "low")),
-                F.max_by(F.col(_c(i, "close")), order_key).alias(_c(i, "close")),
-                F.sum(_c(i, "volume")).alias(_c(i, "volume")),
-                F.sum(_c(i, "trades")).alias(_c(i, "trades")),
-            ]
-    per_day = per_instant.groupBy(*DAY_KEY).agg(*lvl2)
+        order_key = F.when(F.col(_c(i, "in")), F.col("ts_start_utc"))
+        lvl2 += [
+            F.sum(_c(i, "bar_count")).alias(_c(i, "bar_count")),
+            F.min_by(F.col(_c(i, "open")), order_key).alias(_c(i, "open")),
+            F.max(_c(i, "high")).alias(_c(i, "high")),
+            F.min(_c(i, "low")).alias(_c(i, "low")),
+            F.max_by(F.col(_c(i, "close")), order_key).alias(_c(i, "close")),
+            F.sum(_c(i, "volume")).alias(_c(i, "volume")),
+            F.sum(_c(i, "trades")).alias(_c(i, "trades")),
+        ]
+    days = bars.select(*DAY_KEY).distinct()
+    per_day = days.join(per_instant.groupBy(*DAY_KEY).agg(*lvl2), DAY_KEY, "left")
 
     out = [F.col(k) for k in DAY_KEY]
     zero = F.lit(0).cast("bigint")
     for i, _ in enumerate(windows):
-        fields = []
-        if values:
-            fields = [
-                F.col(_c(i, "open")).alias("open"),
-                F.col(_c(i, "high")).alias("high"),
-                F.col(_c(i, "low")).alias("low"),
-                F.col(_c(i, "close")).alias("close"),
-                (F.col(_c(i, "high")) - F.col(_c(i, "low"))).alias("range"),
-                F.coalesce(F.col(_c(i, "volume")), zero).alias("volume"),
-                F.coalesce(F.col(_c(i, "trades")), zero).alias("trades_count"),
-            ]
-        fields.append(F.col(_c(i, "bar_count")).cast("bigint").alias("bar_count"))
-        out.append(F.struct(*fields).alias(f"w{i}"))
+        out.append(F.struct(
+            F.col(_c(i, "open")).alias("open"),
+            F.col(_c(i, "high")).alias("high"),
+            F.col(_c(i, "low")).alias("low"),
+            F.col(_c(i, "close")).alias("close"),
+            (F.col(_c(i, "high")) - F.col(_c(i, "low"))).alias("range"),
+            F.coalesce(F.col(_c(i, "volume")), zero).alias("volume"),
+            F.coalesce(F.col(_c(i, "trades")), zero).alias("trades_count"),
+            F.coalesce(F.col(_c(i, "bar_count")), zero).alias("bar_count"),
+        ).alias(f"w{i}"))
     return per_day.select(*out)
 
 

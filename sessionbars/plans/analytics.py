@@ -1,7 +1,7 @@
 """Jobs over the stored bar tables of one directory.
 
 Each function takes a SparkSession and the directory holding the store's tables
-(`minute_bars.parquet`, `instruments.parquet`, ...) and returns a lazy DataFrame.
+(`minute_bars.parquet`, `instruments.parquet`, ...) and returns a DataFrame.
 Defaults are the standard analysis settings: X = the regular session with a 5%
 missing-data tolerance, Y = the overnight session with 10%, 20-day rolling frames.
 """
@@ -14,6 +14,7 @@ from sessionbars.functions import windows as win
 from sessionbars.operators import analyses, bars as bar_ops, calendar as cal_ops, quality
 from sessionbars.operators import resolution, rollup, saved_windows, window_metrics as wm
 from sessionbars.sources import tables
+from sessionbars.sources.store import BarStore, new_scratch_dir
 
 X_TOLERANCE = 0.05
 Y_TOLERANCE = 0.10
@@ -66,6 +67,10 @@ def rolling_breach_cross_symbol(spark: SparkSession, base_dir: str) -> DataFrame
     return analyses.rolling_breach_cross_symbol(rolling_breach_rate(spark, base_dir))
 
 
+def breakout_retrace(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.breakout_retrace(_bars(spark, base_dir), win.RTH, win.ON, X_TOLERANCE, Y_TOLERANCE)
+
+
 def window_pair(spark: SparkSession, base_dir: str) -> DataFrame:
     return wm.window_pair(_bars(spark, base_dir), win.RTH, win.ON)
 
@@ -105,16 +110,23 @@ def session_tag_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return bar_ops.session_tag_bars(_bars(spark, base_dir))
 
 
-def rollup_30m(spark: SparkSession, base_dir: str) -> DataFrame:
+def _buckets(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollup.rollup_30m(_bars(spark, base_dir))
 
 
+def rollup_30m(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 30-minute bars of all one-minute bars, written to a new store and read from it."""
+    store = BarStore(spark, new_scratch_dir(spark, "rollup-store"))
+    store.overwrite("bars_30m", _buckets(spark, base_dir))
+    return store.read("bars_30m")
+
+
 def bucket_completeness_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollup.bucket_completeness_daily(rollup_30m(spark, base_dir))
+    return rollup.bucket_completeness_daily(_buckets(spark, base_dir))
 
 
 def tpo_period_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollup.tpo_period_profile(rollup_30m(spark, base_dir))
+    return rollup.tpo_period_profile(_buckets(spark, base_dir))
 
 
 def trading_calendar(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Jobs over submitted vendor loads: checks, parsing, batches and their merge into the store.
 
 Each function takes a SparkSession and the directory holding `bar_loads`,
-`load_rows`, `instruments` and `minute_bars`, and returns a lazy DataFrame. None of
-them writes; `sessionbars.plans.import_job` persists the same results.
+`load_rows`, `instruments` and `minute_bars`, and returns a DataFrame. None of them changes
+that directory: jobs that write a table write it to a new store under the checkpoint folder.
+`sessionbars.plans.import_job` applies loads to a store in place.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-from sessionbars.operators import ingest, merge
+from sessionbars.operators import ingest, merge, revisions
 from sessionbars.sources import tables
+from sessionbars.sources.store import BarStore, cut_lineage, new_scratch_dir
 
 
 class LoadPlan:
@@ -97,22 +98,46 @@ def symbol_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return symbols.symbol_near_duplicates(tables.bar_loads(spark, base_dir), tables.instruments(spark, base_dir))
 
 
+def register_symbols(store: BarStore, bar_loads: DataFrame) -> None:
+    """Append the symbols of loads that the store's register lacks. Doing it again appends nothing."""
+    register = store.read("instruments")
+    added = merge.ensure_instruments(register, bar_loads).join(register.select("instrument_id"), "instrument_id", "left_anti")
+    store.append("instruments", cut_lineage(added))
+
+
 def ensure_instruments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return merge.ensure_instruments(tables.instruments(spark, base_dir), tables.bar_loads(spark, base_dir))
+    """The instruments table of a copy of the store after registering all load symbols."""
+    store = BarStore(spark, new_scratch_dir(spark, "register-store"))
+    store.overwrite("instruments", tables.instruments(spark, base_dir))
+    register_symbols(store, tables.bar_loads(spark, base_dir))
+    return store.read("instruments")
 
 
 def import_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge.import_bounds(LoadPlan(spark, base_dir).batches)
 
 
-def merge_skip(spark: SparkSession, base_dir: str) -> DataFrame:
+def write_merged(spark: SparkSession, base_dir: str, target: BarStore, policy: str | None = None) -> None:
+    """Write the bars of `base_dir` after all its loads to another store; `policy` replaces the loads' own."""
     p = LoadPlan(spark, base_dir)
-    return merge.merged_store(p.store, p.sequenced("skip"))
+    target.overwrite("minute_bars", merge.merged_store(p.store, cut_lineage(p.sequenced(policy))))
+
+
+def merge_skip(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = BarStore(spark, new_scratch_dir(spark, "merged-store"))
+    write_merged(spark, base_dir, store, "skip")
+    return store.read("minute_bars")
 
 
 def merge_overwrite(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = BarStore(spark, new_scratch_dir(spark, "merged-store"))
+    write_merged(spark, base_dir, store, "overwrite")
+    return store.read("minute_bars")
+
+
+def session_summary_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     p = LoadPlan(spark, base_dir)
-    return merge.merged_store(p.store, p.sequenced("overwrite"))
+    return revisions.session_summary_revisions(p.store, cut_lineage(p.sequenced()))
 
 
 def merge_counts(spark: SparkSession, base_dir: str) -> DataFrame:

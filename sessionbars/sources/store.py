@@ -19,7 +19,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionbars import schemas
@@ -64,6 +64,11 @@ def new_scratch_dir(spark: SparkSession, prefix: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{prefix}-{uuid.uuid4().hex}")
 
 
+def fingerprint(df: DataFrame) -> str:
+    """Row count and order-free hash of the rows."""
+    return "{}-{}".format(*df.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64(*df.columns)), F.lit(0))).first())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any file system Spark can reach."""
     return _exists(spark, path)
@@ -97,14 +102,24 @@ class BarStore:
     def exists(self, name: str) -> bool:
         return _exists(self.spark, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        """A stored table with its fixed schema; a table not yet written reads as empty."""
-        schema = schemas.SCHEMAS["bars_30m" if name == "bars_30m" else name]
+    def read(self, name: str, months: Column | None = None) -> DataFrame:
+        """A stored table with its fixed schema; a table not yet written reads as empty.
+
+        `months` is a condition on `trading_month`; Spark then lists and reads only those partitions.
+        """
+        schema = schemas.SCHEMAS[name]
         if not self.exists(name):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).parquet(self.path(name))
+        if months is not None:
+            df = df.where(months)
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
+    def read_dates(self, name: str, td_min: int, td_max: int) -> DataFrame:
+        """Rows of a partitioned table whose stored trading date lies in [td_min, td_max]."""
+        months = F.col(MONTH).between(td_min // 100, td_max // 100)
+        return self.read(name, months).where(F.col("trading_date_ct_int").between(td_min, td_max))
+
     def _prepare(self, name: str, df: DataFrame) -> DataFrame:
         cols = [f.name for f in schemas.SCHEMAS[name].fields]
         df = df.select(*cols)
