@@ -21,6 +21,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sessionbars import schemas
 
@@ -110,7 +111,8 @@ class BarStore:
         schema = schemas.SCHEMAS[name]
         if not self.exists(name):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(self.path(name))
+        stored = StructType([*schema.fields, StructField(MONTH, IntegerType())]) if name in PARTITIONED else schema
+        df = self.spark.read.schema(stored).parquet(self.path(name))
         if months is not None:
             df = df.where(months)
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
