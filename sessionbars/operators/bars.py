@@ -37,7 +37,7 @@ def bar_range_scan(bars: DataFrame, td_min: int, td_max: int, instrument_ids: li
     """Stored rows whose stored trading date lies in [td_min, td_max], repeats included.
 
     The predicate is on a stored column, so it reaches the Parquet reader as a pushed
-    filter (and prunes `trading_month` partitions of a partitioned store).
+    filter. `BarStore.read_dates` also skips the months outside the range.
     """
     cond = F.col("trading_date_ct_int").between(td_min, td_max)
     if instrument_ids is not None:

@@ -2,13 +2,17 @@
 
 Each function takes a SparkSession and the directory holding the store's tables
 (`minute_bars.parquet`, `instruments.parquet`, ...) and returns a DataFrame.
-Defaults are the standard analysis settings: X = the regular session with a 5%
+Analyses also take a `Selection` of symbols and trading dates. Defaults are the standard analysis settings: X = the regular session with a 5%
 missing-data tolerance, Y = the overnight session with 10%, 20-day rolling frames.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionbars.functions import windows as win
 from sessionbars.operators import analyses, bars as bar_ops, calendar as cal_ops, quality
@@ -28,47 +32,64 @@ RESOLUTION_RUNS = {
 AGREEMENT_WINDOWS = (win.ON, win.RTH, win.FULL_DAY, win.RTH_FIRST_HOUR)
 
 
-def _bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tables.minute_bars(spark, base_dir)
+class Selection(NamedTuple):
+    """The symbols (exact text; None: all) and the trading dates, both ends included, that an analysis covers."""
+
+    symbols: Sequence[str] | None = None
+    td_min: int = 0
+    td_max: int = 99991231
+
+
+EVERYTHING = Selection()
+
+
+def _bars(spark: SparkSession, base_dir: str, chosen: Selection = EVERYTHING) -> DataFrame:
+    bars = tables.minute_bars(spark, base_dir)
+    if chosen != EVERYTHING:
+        bars = bar_ops.bar_range_scan(bars, chosen.td_min, chosen.td_max)
+    if chosen.symbols is None:
+        return bars
+    wanted = tables.instruments(spark, base_dir).where(F.col("symbol").isin(list(chosen.symbols)))
+    return bars.join(wanted, "instrument_id", "left_semi")
 
 
 # --- regular session against the overnight range -----------------------------------
 
-def window_metrics_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return wm.window_metrics_daily(_bars(spark, base_dir), win.RTH, X_TOLERANCE)
+def window_metrics_daily(spark: SparkSession, base_dir: str, chosen: Selection = EVERYTHING) -> DataFrame:
+    return wm.window_metrics_daily(_bars(spark, base_dir, chosen), win.RTH, X_TOLERANCE)
 
 
-def window_metrics_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.metrics_summary(window_metrics_daily(spark, base_dir), ["instrument_id"])
+def window_metrics_summary(spark: SparkSession, base_dir: str, chosen: Selection = EVERYTHING) -> DataFrame:
+    return analyses.metrics_summary(window_metrics_daily(spark, base_dir, chosen), ["instrument_id"])
 
 
-def window_metrics_summary_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.metrics_summary(window_metrics_daily(spark, base_dir), ["instrument_id"],
+def window_metrics_summary_approx(spark: SparkSession, base_dir: str, chosen: Selection = EVERYTHING) -> DataFrame:
+    return analyses.metrics_summary(window_metrics_daily(spark, base_dir, chosen), ["instrument_id"],
                                     approx_accuracy=10000)
 
 
-def window_metrics_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.window_metrics_monthly(window_metrics_daily(spark, base_dir))
+def window_metrics_monthly(spark: SparkSession, base_dir: str, chosen: Selection = EVERYTHING) -> DataFrame:
+    return analyses.window_metrics_monthly(window_metrics_daily(spark, base_dir, chosen))
 
 
-def range_break_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.range_break_daily(_bars(spark, base_dir), win.RTH, win.ON, X_TOLERANCE, Y_TOLERANCE)
+def range_break_daily(spark: SparkSession, base_dir: str, chosen: Selection = EVERYTHING) -> DataFrame:
+    return analyses.range_break_daily(_bars(spark, base_dir, chosen), win.RTH, win.ON, X_TOLERANCE, Y_TOLERANCE)
 
 
-def range_break_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.range_break_summary(range_break_daily(spark, base_dir))
+def range_break_summary(spark: SparkSession, base_dir: str, chosen: Selection = EVERYTHING) -> DataFrame:
+    return analyses.range_break_summary(range_break_daily(spark, base_dir, chosen))
 
 
-def rolling_breach_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.rolling_breach_rate(range_break_daily(spark, base_dir), ROLLING_DAYS)
+def rolling_breach_rate(spark: SparkSession, base_dir: str, chosen: Selection = EVERYTHING) -> DataFrame:
+    return analyses.rolling_breach_rate(range_break_daily(spark, base_dir, chosen), ROLLING_DAYS)
 
 
-def rolling_breach_cross_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.rolling_breach_cross_symbol(rolling_breach_rate(spark, base_dir))
+def rolling_breach_cross_symbol(spark: SparkSession, base_dir: str, chosen: Selection = EVERYTHING) -> DataFrame:
+    return analyses.rolling_breach_cross_symbol(rolling_breach_rate(spark, base_dir, chosen))
 
 
-def breakout_retrace(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.breakout_retrace(_bars(spark, base_dir), win.RTH, win.ON, X_TOLERANCE, Y_TOLERANCE)
+def breakout_retrace(spark: SparkSession, base_dir: str, chosen: Selection = EVERYTHING) -> DataFrame:
+    return analyses.breakout_retrace(_bars(spark, base_dir, chosen), win.RTH, win.ON, X_TOLERANCE, Y_TOLERANCE)
 
 
 def window_pair(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,31 +98,31 @@ def window_pair(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- sessions -----------------------------------------------------------------------
 
-def session_summary_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return wm.session_summary_daily(_bars(spark, base_dir), SESSION_TOLERANCE)
+def session_summary_daily(spark: SparkSession, base_dir: str, chosen: Selection = EVERYTHING) -> DataFrame:
+    return wm.session_summary_daily(_bars(spark, base_dir, chosen), SESSION_TOLERANCE)
 
 
-def session_summary_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.metrics_summary(session_summary_daily(spark, base_dir), ["instrument_id", "session"])
+def session_summary_stats(spark: SparkSession, base_dir: str, chosen: Selection = EVERYTHING) -> DataFrame:
+    return analyses.metrics_summary(session_summary_daily(spark, base_dir, chosen), ["instrument_id", "session"])
 
 
-def session_summary_stats_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.metrics_summary(session_summary_daily(spark, base_dir), ["instrument_id", "session"],
+def session_summary_stats_approx(spark: SparkSession, base_dir: str, chosen: Selection = EVERYTHING) -> DataFrame:
+    return analyses.metrics_summary(session_summary_daily(spark, base_dir, chosen), ["instrument_id", "session"],
                                     approx_accuracy=10000)
 
 
 # --- opening gaps -------------------------------------------------------------------
 
-def gap_fill_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.gap_fill_daily(_bars(spark, base_dir), prev_tolerance=SESSION_TOLERANCE, tolerance=X_TOLERANCE)
+def gap_fill_daily(spark: SparkSession, base_dir: str, chosen: Selection = EVERYTHING) -> DataFrame:
+    return analyses.gap_fill_daily(_bars(spark, base_dir, chosen), prev_tolerance=SESSION_TOLERANCE, tolerance=X_TOLERANCE)
 
 
-def gap_fill_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.gap_fill_summary(gap_fill_daily(spark, base_dir))
+def gap_fill_summary(spark: SparkSession, base_dir: str, chosen: Selection = EVERYTHING) -> DataFrame:
+    return analyses.gap_fill_summary(gap_fill_daily(spark, base_dir, chosen))
 
 
-def rolling_gap_fill_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.rolling_gap_fill_rate(gap_fill_daily(spark, base_dir), ROLLING_DAYS)
+def rolling_gap_fill_rate(spark: SparkSession, base_dir: str, chosen: Selection = EVERYTHING) -> DataFrame:
+    return analyses.rolling_gap_fill_rate(gap_fill_daily(spark, base_dir, chosen), ROLLING_DAYS)
 
 
 # --- bars, buckets and calendar -----------------------------------------------------

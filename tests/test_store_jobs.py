@@ -207,3 +207,14 @@ def test_approximate_statistics_equal_the_exact_counts_and_lie_among_the_values(
         if k in values:
             ranked = sorted(values[k])
             assert r.median_range in ranked[(len(ranked) - 1) // 2:len(ranked) // 2 + 1]
+
+
+def test_analyses_of_chosen_symbols_and_dates(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    ids = {r.symbol: r.instrument_id for r in tables.instruments(spark, base).collect()}
+    everything = analytics.range_break_daily(spark, base).collect()
+    symbol = next(s for s, i in ids.items() if i == everything[0].instrument_id)
+    dates = sorted(r.trading_date_ct_int for r in everything if r.instrument_id == ids[symbol])
+    chosen = analytics.Selection([symbol, "nope"], dates[1], dates[-2])
+    want = [r for r in everything if r.instrument_id == ids[symbol] and dates[1] <= r.trading_date_ct_int <= dates[-2]]
+    assert want and sorted(analytics.range_break_daily(spark, base, chosen).collect()) == sorted(want)
