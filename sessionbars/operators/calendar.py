@@ -6,9 +6,8 @@ with the number of bars or instruments.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from sessionbars.functions import calendar as cal
 from sessionbars.functions import windows as win
@@ -40,41 +39,28 @@ def minute_gap_report(bars: DataFrame) -> DataFrame:
 
     Expected instants run from 17:00 CT the day before to 15:59 CT (the 16:00 hour is
     out of session); they are contiguous in UTC even across a clock change. An instant
-    is present if the instrument stores any row with it. Runs come from gaps between
-    consecutive present instants (a lag over one instrument-day, at most ~1,500 rows),
-    plus the leading and trailing runs of each day, so nothing enumerates the expected
-    instants themselves.
+    is present if the instrument stores any row with it, under whatever trading date. One
+    shuffle gathers the instants of an instrument-day (1,500 at most); gaps between neighbours,
+    with the minutes just before and after the day added, are the missing runs.
     """
-    day = F.col("trading_date_ct_int")
-    days = bars.select("instrument_id", "trading_date_ct_int").distinct()
-    # The 16:00 hour is the last 60 instants of every trading day, so an instant is
-    # expected iff its CT minute lies outside 960-1019.
-    present = (bars.select("instrument_id", "ts_start_utc").distinct()
-               .select("instrument_id", "ts_start_utc",
-                       cal.trading_date_int("ts_start_utc").alias("trading_date_ct_int"),
-                       cal.ct_minute_of_day("ts_start_utc").alias("_m"))
-               .where(~F.col("_m").between(960, 1019))
-               .drop("_m"))
-    present = present.join(days, ["instrument_id", "trading_date_ct_int"], "left_semi")
+    stored, derived = F.col("trading_date_ct_int"), cal.trading_date_int("ts_start_utc")
+    # The 16:00 hour is the last 60 instants of every trading day.
+    expected = F.when(~cal.ct_minute_of_day("ts_start_utc").between(960, 1019), F.col("ts_start_utc"))
+    rows = bars.select("instrument_id", stored.alias("_stored"), derived.alias("_derived"), expected.alias("_ts"))
 
-    by_day = Window.partitionBy("instrument_id", "trading_date_ct_int").orderBy("ts_start_utc")
-    prev = F.lag("ts_start_utc").over(by_day)
-    inner = (present.select("*", prev.alias("_prev"))
-             .where(F.col("ts_start_utc") - F.col("_prev") > 60)
-             .select("instrument_id", "trading_date_ct_int",
-                     (F.col("_prev") + 60).alias("gap_start_utc"), (F.col("ts_start_utc") - 60).alias("gap_end_utc")))
+    def mark(day: str, ts: Column, is_listed: bool) -> Column:
+        return F.struct(F.col(day).alias("trading_date_ct_int"), ts.alias("_ts"), F.lit(is_listed).alias("_listed"))
 
-    stats = present.groupBy("instrument_id", "trading_date_ct_int").agg(
-        F.min("ts_start_utc").alias("_first"), F.max("ts_start_utc").alias("_last"))
-    edges = (days.join(stats, ["instrument_id", "trading_date_ct_int"], "left")
-             .withColumn("_lo", cal.trading_day_start_utc(day))
-             .withColumn("_hi", cal.trading_day_end_utc(day) - 3660))
-    lead_end = F.coalesce(F.col("_first") - 60, F.col("_hi"))
-    leading = edges.where(lead_end >= F.col("_lo")).select(
-        "instrument_id", "trading_date_ct_int", F.col("_lo").alias("gap_start_utc"), lead_end.alias("gap_end_utc"))
-    trailing = edges.where(F.col("_last").isNotNull() & (F.col("_last") < F.col("_hi"))).select(
-        "instrument_id", "trading_date_ct_int", (F.col("_last") + 60).alias("gap_start_utc"),
-        F.col("_hi").alias("gap_end_utc"))
-    runs = inner.unionByName(leading).unionByName(trailing)
-    return runs.withColumn(
-        "n_minutes", ((F.col("gap_end_utc") - F.col("gap_start_utc")) / 60 + 1).cast("bigint"))
+    # A day counts if a row is filed under it; a misfiled row's instant belongs to another day than its file.
+    nothing = F.lit(None).cast("bigint")
+    marks = F.when(F.col("_stored") == F.col("_derived"), F.array(mark("_stored", F.col("_ts"), True))).otherwise(
+        F.array(mark("_stored", nothing, True), mark("_derived", F.col("_ts"), False)))
+    days = (rows.select("instrument_id", F.inline(marks)).groupBy("instrument_id", "trading_date_ct_int")
+            .agg(F.max("_listed").alias("_listed"), F.array_sort(F.collect_set("_ts")).alias("_present")).where("_listed"))
+    day = F.col("trading_date_ct_int")
+    days = days.select("instrument_id", day, F.concat(F.array(cal.trading_day_start_utc(day) - 60), "_present").alias("a"),
+                       F.concat("_present", F.array(cal.trading_day_end_utc(day) - 3600)).alias("b"))
+    gaps = F.filter(F.arrays_zip("a", "b"), lambda p: p["b"] - p["a"] > 60)
+    runs = days.select("instrument_id", day, F.inline(gaps))
+    return runs.select("instrument_id", day, (F.col("a") + 60).alias("gap_start_utc"), (F.col("b") - 60).alias("gap_end_utc"),
+                       ((F.col("b") - F.col("a")) / 60 - 1).cast("bigint").alias("n_minutes"))
