@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: Characters that one permutation covers; longer values take several, so that the work grows with the length only.
+BLOCK = 256
 _FIRST_DAY, _DAYS = datetime.date(1900, 1, 1).toordinal(), 73_049
 
 
@@ -28,10 +30,13 @@ class Permutation:
     def __init__(self, key: bytes, kind: str, size: int):
         self.key, self.kind, self.size = key, f"{kind}/{size}/".encode(), size
         self.base = math.isqrt(size - 1) + 1 if size > 1 else 1
+        self.keyed = hashlib.shake_256(b"%d/" % len(key) + key + self.kind)
 
     def _mask(self, turn: int, half: int) -> int:
-        told = self.kind + b"%d/%d" % (turn, half)
-        return int.from_bytes(hashlib.blake2b(told, key=self.key, digest_size=48).digest()) % self.base
+        """A number below base; 128 bits more than it has are drawn, which makes all values equally likely."""
+        drawn = self.keyed.copy()
+        drawn.update(b"%d/%d" % (turn, half))
+        return int.from_bytes(drawn.digest(self.base.bit_length() // 8 + 17)) % self.base
 
     def _forth(self, x: int) -> int:
         while True:
@@ -111,7 +116,19 @@ def day(key: bytes, found: str) -> str | None:
 
 
 def characters(key: bytes, found: str) -> str:
-    """Letters and digits become others of their kind and case; all else stays."""
+    """Letters and digits become others of their kind and case; all else stays.
+
+    The permutation of each block depends on all blocks before it, so different values stay different.
+    """
+    out, before = [], hashlib.blake2b()
+    for at in range(0, len(found), BLOCK):
+        part = found[at:at + BLOCK]
+        out.append(_block(key, before.hexdigest() if at else "", part))
+        before.update(part.encode())
+    return "".join(out)
+
+
+def _block(key: bytes, before: str, found: str) -> str:
     kinds = [(48, 10) if "0" <= c <= "9" else (97, 26) if "a" <= c <= "z" else (65, 26) if "A" <= c <= "Z" else None for c in found]
     number, size = 0, 1
     for c, kind in zip(found, kinds, strict=True):
@@ -119,7 +136,7 @@ def characters(key: bytes, found: str) -> str:
             number, size = number * kind[1] + ord(c) - kind[0], size * kind[1]
     if size == 1:
         return found
-    new, out = Permutation(key, "text" + "".join("-" if k is None else chr(k[0]) for k in kinds), size)(number), list(found)
+    new, out = Permutation(key, "text" + before + "".join("-" if k is None else chr(k[0]) for k in kinds), size)(number), list(found)
     for k in range(len(found) - 1, -1, -1):
         if kinds[k]:
             new, digit = divmod(new, kinds[k][1])
@@ -129,7 +146,7 @@ def characters(key: bytes, found: str) -> str:
 
 #: What is looked for, in this order at each place of a text. Group 1 of e-mail addresses and secrets is replaced, all else whole.
 _KINDS = {
-    "secret": r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?(?P<secret>[A-Za-z0-9+/_-]{16,512})",
+    "secret": r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?(?P<secret>[A-Za-z0-9+/_-]{16,})",
     "email": r"(?<![\w.+-])(?P<email>[A-Za-z0-9_.+-]{1,64})@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "ip": r"(?<![\w.])(?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![\w]|\.[0-9])",
     "day": r"(?<![\w./-])(?P<day>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./-][0-9]{2}[./-][0-9]{4})(?![\w]|[./-][0-9])",
@@ -139,6 +156,7 @@ _KINDS = {
 }
 _RULES = {"secret": characters, "email": characters, "ip": address, "day": day, "card": card, "phone": phone}
 _MARK = re.compile("[0-9@=:]")
+_PHONE = re.compile(_KINDS["phone"])
 
 
 def _pattern() -> re.Pattern:
@@ -151,22 +169,40 @@ def pseudonym(key: bytes, kind: str, found: str) -> str | None:
     return _RULES[kind](key, found)
 
 
+def _readings(text: str, found: re.Match) -> Iterator[tuple[str, int]]:
+    """Kind and end of what may start at a match, best first.
+
+    Digits that are no card number as a whole may be one with other numbers after it, such as its
+    expiry date, or a phone number with others after it.
+    """
+    kind = found.lastgroup
+    yield kind, found.end(kind)
+    if kind == "card":
+        start = found.start(kind)
+        yield from ((kind, start + gap.start()) for gap in reversed([*re.finditer("[ -]", found[kind])]))
+        if phone := _PHONE.match(text, start):
+            yield "phone", phone.end()
+
+
 def replace_personal_data(text: str | None, key: bytes, pattern: re.Pattern) -> tuple[str | None, int]:
     """A text with pseudonyms, and how many there are."""
     if not text or not _MARK.search(text):
         return text, 0
     out, at, count, start = [], 0, 0, 0
     while found := pattern.search(text, start):
-        kind = found.lastgroup
-        new = pseudonym(key, kind, found[kind])
-        if new is None:
-            start = found.start(kind) + 1
+        begin = found.start(found.lastgroup)
+        for kind, end in _readings(text, found):
+            replace = pseudonym if end - begin <= BLOCK else pseudonym.__wrapped__
+            new = replace(key, kind, text[begin:end])
+            if new is not None:
+                out += [text[at:begin], new]
+                at = start = end
+                count += 1
+                break
+        else:
+            start = begin + 1
             while start < len(text) and text[start].isdigit():
                 start += 1
-            continue
-        out += [text[at:found.start(kind)], new]
-        at = start = found.end(kind)
-        count += 1
     return "".join([*out, text[at:]]), count
 
 

@@ -194,6 +194,24 @@ def test_personal_data_keeps_its_format(spark):
     assert (rows[2].text, rows[3].text, rows[4].text) == (None, "", "clean text, v1.2 of 5")
 
 
+def test_long_secrets_and_cards_before_other_numbers_are_hidden():
+    # Made-up secrets, card and phone numbers.
+    def replaced(text):
+        return pseudonyms.replace_personal_data(text, b"k", pseudonyms._pattern())
+
+    for length in (100, 300, 5000):
+        secret = "".join(np.random.default_rng(7).choice(list("abcdefghijklmnopqrstuvwxyzABCDEF0123456789"), length))
+        new = replaced(f'token = "{secret}"')[0][9:-1]
+        assert len(new) == length and new != secret
+        assert all(new[k:k + 20] != secret[k:k + 20] for k in range(length - 19))
+        assert sum(a == b for a, b in zip(new, secret, strict=True)) < 0.15 * length
+    for text in ("4111111111111111 12/27", "4111 1111 1111 1111 12/27", "12 4111111111111111 123"):
+        new, count = replaced(text)
+        assert count == 1 and "1111" not in new and len(new) == len(text)
+    assert replaced("4111111111111111 12/27")[0].endswith(" 12/27")
+    assert "555-0123" not in replaced("212-555-0123 2024")[0]
+
+
 def test_cascade_is_exact_on_its_universe():
     keys = np.random.default_rng(6).integers(0, 2**63, 20_000, dtype=np.uint64)
     cascade = url_filter.Cascade(keys[:700], keys[700:])
