@@ -172,6 +172,19 @@ def test_perplexity_of_odd_rows(spark, texts):
     assert all(r.kept and r.threshold is None for r in perplexity.judge_perplexity(docs, docs.select("doc_id").limit(0)).collect())
 
 
+def test_thresholds_of_rare_languages(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "TRAINING_ROWS", 100, raising=False)
+    rng = np.random.default_rng(8)
+    letters = {"en": "abcdefgh ", "de": "stuvwxyz ", "fr": "abcdefgh "}
+    langs = ["en"] * 1500 + ["de"] * 300 + ["fr"] * 12 + [None]
+    docs = documents(spark, ["".join(rng.choice(list(letters[x or "en"]), 300)) for x in langs], dict(enumerate(langs)))
+    rows = perplexity.judge_perplexity(docs, docs.select("doc_id")).collect()
+    limits = {x: {r.threshold for r in rows if r.lang == x} for x in [*letters, None]}
+    assert all(len(x) == 1 for x in limits.values()) and len(set.union(*limits.values())) == 3
+    assert limits["fr"] == limits[None] and sum(r.kept for r in rows if r.lang == "fr") == 12
+    assert all(sum(r.kept for r in rows if r.lang == x) > 0.98 * langs.count(x) for x in ("en", "de"))
+
+
 def test_permutations_have_no_fixed_points():
     for size in (2, 10, 999, 1000):
         turned = [pseudonyms.Permutation(b"k", "test", size)(x) for x in range(size)]
