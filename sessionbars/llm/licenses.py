@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionbars.llm.native_words import normal_words, shingles
@@ -26,37 +26,82 @@ NOTICES = (
 PERCENT = 80
 
 
+def _rare_bigrams(known: DataFrame, percent: int) -> DataFrame:
+    """Bigrams of which every match of a template has at least one, with their places in the template.
+
+    A match lacks at most n - low of a template's n bigrams, so one more than that is enough. Those with
+    the longest words are taken, as they are the rarest in other texts. Each has the one before it, by
+    which runs of them are told.
+    """
+    own = Window.partitionBy("template_id")
+    letters = F.length(F.get("words", F.col("place"))) + F.coalesce(F.length(F.get("words", F.col("place") + 1)), F.lit(0))
+    return (known.select("template_id", "words", "span", "n", F.posexplode("run").alias("place", "bigram"))
+            .withColumn("rank", F.dense_rank().over(own.orderBy(letters.desc(), "bigram")))
+            .where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / (200 - percent)) + 1)
+            .select("template_id", "span", "n", "place", "bigram", F.lag("bigram").over(own.orderBy("place")).alias("earlier"),
+                    F.lag("place").over(own.orderBy("place")).alias("earlier_place")))
+
+
+def _passages(docs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Runs of words, as long as a template, that match it: id, part, license_id and dice; of overlapping ones the best."""
+    rare = F.broadcast(_rare_bigrams(known, percent))
+    start = F.col("at") - F.col("place")
+    first, last = F.greatest(start, F.lit(0)), F.least(start + F.col("span"), F.size("own"))
+    told = F.coalesce(F.get("own", start + F.col("earlier_place")) == F.col("earlier"), F.lit(False))
+    windows = (docs.select("id", normal_words(F.col("text")).alias("words")).where(F.size("words") > 0)
+               .select("id", "words", shingles(F.col("words"), 2).alias("own"))
+               .select("id", "words", "own", F.posexplode("own").alias("at", "bigram"))
+               .join(rare, "bigram").where(~told & ((last - first) * (200 - percent) >= F.col("n") * percent))
+               .select("id", "words", "template_id", first.alias("first"), last.alias("last"),
+                       F.array_distinct(F.slice("own", first + 1, last - first)).alias("own")))
+    matches = (windows.join(F.broadcast(known.select("template_id", "license_id", "template")), "template_id")
+               .withColumn("dice", _dice()).where(F.col("dice") * 100 >= percent))
+    place = F.struct((-F.col("dice")).alias("order"), "license_id", "first", "last",
+                     F.array_join(F.slice("words", F.col("first") + 1, F.col("last") - F.col("first") + 1), " ").alias("part"))
+    found = matches.groupBy("id", F.xxhash64("words").alias("text")).agg(F.sort_array(F.collect_set(place)).alias("places"))
+    free = F.aggregate("places", F.slice("places", 1, 0), lambda kept, new: F.when(
+        F.exists(kept, lambda old: (old["first"] <= new["last"]) & (new["first"] <= old["last"])), kept).otherwise(F.concat(kept, F.array(new))))
+    return found.select("id", F.explode(free).alias("p")).select("id", "p.part", "p.license_id", (-F.col("p.order")).alias("dice"))
+
+
+def _dice() -> Column:
+    return 2 * F.size(F.array_intersect("own", "template")) / (F.size("own") + F.size("template"))
+
+
 def scan_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
-    """Compare every line and every paragraph of all texts with licence templates.
+    """Find licence templates in all texts: as lines, as paragraphs and as passages anywhere in a text.
 
     templates: license_id and text, a table small enough to be sent to every task; several texts may
     share an id. A part of a text matches a template if twice their common word bigrams make up at least
     `percent` of both sizes together; of several templates the best counts, on a tie the first id.
-    Only templates of a size that can reach this are compared: each is listed under every size that a
-    match may have.
+    Lines and paragraphs may be longer or shorter than the template. Passages have its number of words,
+    wherever lines break, and are compared around every bigram of a few that a match can't lack.
 
     Returns rows (id, license_id, dice, n_places, matched_text) per document and licence: the best
-    score, how many different parts match, and the text of the best. Words are runs of letters and
+    score, the number of different lines and paragraphs that match or of different passages, whichever
+    is larger, and the text of the best; a passage is given as its words. Words are runs of letters and
     digits in lower case; a part of one word is one bigram. Null and empty texts have no rows, nor do
     texts without a notice. Rows that repeat an id are taken together.
     """
     bigrams = F.array_distinct(shingles(F.col("words"), 2))
     low, high = (F.ceil(F.col("n") * percent / (200 - percent)), F.floor(F.col("n") * (200 - percent) / percent))
-    known = F.broadcast(
-        templates.select("license_id", normal_words(F.col("text")).alias("words")).select("license_id", bigrams.alias("template"))
-        .withColumn("n", F.size("template")).where("n > 0").select("license_id", "template", F.explode(F.sequence(low, high)).alias("size")))
-    text = F.coalesce(text_col, F.lit(""))
-    parts = F.array_distinct(F.concat(F.split(text, r"\n"), F.split(text, r"\n[ \t\r]*\n")))
-    units = (docs.select(F.col(id_col).alias("id"), F.explode(parts).alias("part")).where("part <> ''")
+    known = (templates.select("license_id", normal_words(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
+             .select("license_id", "words", shingles(F.col("words"), 2).alias("run"), bigrams.alias("template"))
+             .select("*", F.xxhash64("license_id", "words").alias("template_id"), F.size("run").alias("span"), F.size("template").alias("n")))
+    sizes = F.broadcast(known.select("template_id", F.explode(F.sequence(low, high)).alias("size")))
+    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    parts = F.array_distinct(F.concat(F.split("text", r"\n"), F.split("text", r"\n[ \t\r]*\n")))
+    units = (docs.select("id", F.explode(parts).alias("part")).where("part <> ''")
              .select("id", "part", normal_words(F.col("part")).alias("words"))
              .select("id", "part", bigrams.alias("own")).withColumn("size", F.size("own").cast("long")))
-    dice = 2 * F.size(F.array_intersect("own", "template")) / (F.size("own") + F.size("template"))
-    matches = units.join(known, "size").withColumn("dice", dice).where(F.col("dice") * 100 >= percent)
+    matches = (units.join(sizes, "size").join(F.broadcast(known.select("template_id", "license_id", "template")), "template_id")
+               .withColumn("dice", _dice()).where(F.col("dice") * 100 >= percent))
     best = (matches.groupBy("id", "part").agg(F.min(F.struct((-F.col("dice")).alias("order"), "license_id")).alias("best"))
             .select("id", "part", F.col("best.license_id").alias("license_id"), (-F.col("best.order")).alias("dice")))
-    return (best.groupBy("id", "license_id")
-            .agg(F.max("dice").alias("dice"), F.count("*").alias("n_places"),
-                 F.min(F.struct((-F.col("dice")).alias("order"), "part")).alias("first"))
+    both = best.withColumn("passage", F.lit(0)).unionByName(_passages(docs, known, percent).distinct().withColumn("passage", F.lit(1)))
+    return (both.groupBy("id", "license_id")
+            .agg(F.max("dice").alias("dice"), F.greatest(F.count_if(F.col("passage") == 0), F.count_if(F.col("passage") == 1)).alias("n_places"),
+                 F.min(F.struct((-F.col("dice")).alias("order"), "passage", "part")).alias("first"))
             .select(F.col("id").alias(id_col), "license_id", "dice", "n_places", F.col("first.part").alias("matched_text")))
 
 

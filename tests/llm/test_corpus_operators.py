@@ -281,6 +281,18 @@ def test_license_notices(spark):
     assert found == {(0, "MIT"), (1, "Apache-2.0"), (5, "GPL-3.0"), (6, "CC-BY-NC-4.0")}
 
 
+def test_license_notices_inside_longer_lines(spark):
+    texts = ["2020 Foo. Released under the MIT License. All rights reserved.",
+             "Released under another name. " + "More words of a long text. " * 50 + "It is released under the MIT License and so on",
+             "A larger paragraph whose end is this: This work is licensed\nunder the GNU Affero General Public\nLicense, version 3. More follows here.",
+             "Released under the name of a friend. The license of MIT."]
+    templates = spark.createDataFrame(list(licenses.NOTICES), "license_id string, text string")
+    found = {(r.doc_id, r.license_id): r for r in licenses.scan_licenses(documents(spark, texts), templates).collect()}
+    assert set(found) == {(0, "MIT"), (1, "MIT"), (2, "AGPL-3.0")}
+    assert all(r.dice == 1 and r.n_places == 1 for r in found.values())
+    assert found[0, "MIT"].matched_text == "released under the mit license"
+
+
 def test_pipeline_returns_documents(spark, data_root):
     import corpus_pipeline
 
