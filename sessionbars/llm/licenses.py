@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,12 @@ NOTICES = (
 PERCENT = 80
 
 
+def usual_templates() -> list[tuple[str, str]]:
+    """SPDX identifier and text of usual notices, full licences and the headers of source files."""
+    files = sorted((resources.files(__package__) / "license_texts").iterdir(), key=lambda f: f.name)
+    return [*NOTICES, *((f.name.removesuffix(".txt").removesuffix(".header"), f.read_text("utf-8")) for f in files if f.name.endswith(".txt"))]
+
+
 def _rare_bigrams(known: DataFrame, percent: int) -> DataFrame:
     """Bigrams of which every match of a template has at least one, with their places in the template.
 
@@ -107,4 +115,4 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
 
 def documents_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licence notices in all documents."""
-    return scan_licenses(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.createDataFrame(list(NOTICES), "license_id string, text string"))
+    return scan_licenses(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.createDataFrame(usual_templates(), "license_id string, text string"))

@@ -293,6 +293,21 @@ def test_license_notices_inside_longer_lines(spark):
     assert found[0, "MIT"].matched_text == "released under the mit license"
 
 
+def test_full_licenses_and_file_headers(spark):
+    templates = licenses.usual_templates()
+    full = {name: text for name, text in templates if len(text) > 600 and "either version" not in text[:400]}
+    texts = [f"Copyright 2020 Foo\n\n{text}\nMore words." for text in full.values()]
+    header = "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n" \
+             "# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version.\nimport os"
+    found = licenses.scan_licenses(documents(spark, [*texts, header, " ".join(full["MIT"].split())]), spark.createDataFrame(templates, "license_id string, text string"))
+    best = {}
+    for r in found.collect():
+        best.setdefault(r.doc_id, []).append((r.dice, r.license_id))
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-3.0"} <= set(full)
+    assert all((1, name) in best[k] for k, name in enumerate(full))
+    assert [x for _, x in best[len(full)]] == ["GPL-2.0"] and [x for _, x in best[len(full) + 1]] == ["MIT"]
+
+
 def test_pipeline_returns_documents(spark, data_root):
     import corpus_pipeline
 
