@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -103,6 +104,48 @@ TIME_WINDOWS = _s(
     ("note", StringType(), True),
 )
 
+MISFILED_BARS = _s(
+    ("instrument_id", LongType(), False),
+    ("ts_start_utc", LongType(), False),
+    ("stored_month", IntegerType(), False),
+    ("derived_month", IntegerType(), False),
+)
+
+DELIVERIES = StructType([
+    StructField("load_id", LongType(), False),
+    StructField("requested_at", TimestampType(), False),
+    StructField("merge_policy", StringType(), False),
+    *MINUTE_BARS.fields,
+])
+
+APPLIED_LOADS = _s(
+    ("load_id", LongType(), False),
+    ("requested_at", TimestampType(), False),
+    ("instrument_id", LongType(), False),
+    ("td_min", IntegerType(), False),
+    ("td_max", IntegerType(), False),
+)
+
+WITHDRAWN_LOADS = _s(("load_id", LongType(), False))
+
+COUNT_CORRECTIONS = _s(
+    ("load_id", LongType(), False),
+    ("inserted", LongType(), False),
+    ("updated", LongType(), False),
+)
+
+REJECTED_RECORDS = _s(
+    ("load_id", LongType(), False),
+    ("line", IntegerType(), False),
+    ("reason", StringType(), False),
+)
+
+JOURNAL = _s(
+    ("batch", StringType(), False),
+    ("stage", StringType(), False),
+    ("is_done", BooleanType(), False),
+)
+
 SCHEMAS = {
     "instruments": INSTRUMENTS,
     "import_runs": IMPORT_RUNS,
@@ -111,6 +154,14 @@ SCHEMAS = {
     "bar_loads": BAR_LOADS,
     "load_rows": LOAD_ROWS,
     "time_windows": TIME_WINDOWS,
+    "misfiled_bars": MISFILED_BARS,
+    "deliveries": DELIVERIES,
+    "original_bars": MINUTE_BARS,
+    "applied_loads": APPLIED_LOADS,
+    "withdrawn_loads": WITHDRAWN_LOADS,
+    "count_corrections": COUNT_CORRECTIONS,
+    "rejected_records": REJECTED_RECORDS,
+    "journal": JOURNAL,
 }
 
 BAR_KEY = ("instrument_id", "ts_start_utc")

@@ -1,16 +1,23 @@
-"""The Parquet bar store: four fixed-schema tables under one root directory.
+"""The Parquet bar store: fixed-schema tables under one root directory.
 
     <root>/instruments        register of contracts (small, append-only)
-    <root>/minute_bars        one-minute bars, partitioned by trading_month
-    <root>/bars_30m           30-minute bars, partitioned by trading_month
+    <root>/minute_bars        one-minute bars, split by trading month
+    <root>/bars_30m           30-minute bars, split by trading month
     <root>/import_runs        audit log, append-only
+    <root>/misfiled_bars      index of bars stored under another month than their instant's
 
-Bars are partitioned by trading month (an instrument-day is only ~1,400 rows, so
+Imports also keep what they need to be undone or reordered (see `sessionbars.plans.import_job`):
+
+    <root>/deliveries         every bar that a successful load delivered
+    <root>/original_bars      the rows that a key had before its first delivery
+    <root>/applied_loads, withdrawn_loads, count_corrections, rejected_records
+
+Bars are split by trading month (an instrument-day is only ~1,400 rows, so
 daily partitions would make tiny files) and sorted by instrument and instant within
 files. Writes replace touched months with Spark's dynamic partition overwrite, so a
 merge rewrites only what it changed. Plain Parquet has no transactions: jobs stage
-their results first (see `staging_dir`) and write the tables in a fixed order, so a
-rerun after a stop between writes repeats the same writes.
+their results first and note them in a journal, so that the next job finishes what
+a stopped one began.
 """
 
 from __future__ import annotations
@@ -24,11 +31,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sessionbars import schemas
+from sessionbars.functions import calendar as cal
 
-PARTITIONED = {"minute_bars", "bars_30m"}
 MONTH = "trading_month"
 
 
+def month_of(trading_date: str = "trading_date_ct_int") -> Column:
+    """The trading month YYYYMM of a trading date YYYYMMDD."""
+    return (F.col(trading_date) / 100).cast("int")
+
+
+def derived_month() -> Column:
+    """The trading month to which a bar's instant belongs, whatever date it is stored under."""
+    return (cal.trading_date_int("ts_start_utc") / 100).cast("int")
+
+
+#: The tables split by month: the month of a row and the time that orders the rows of a file.
+MONTHLY = {
+    "minute_bars": (month_of, "ts_start_utc"),
+    "bars_30m": (month_of, "bucket_start_utc"),
+    "misfiled_bars": (lambda: F.col("stored_month"), "ts_start_utc"),
+    "deliveries": (month_of, "ts_start_utc"),
+    "original_bars": (derived_month, "ts_start_utc"),
+}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (`spark.checkpoint.dir`).
 
@@ -86,8 +113,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isFile()
 
 
-def _write_marker(spark: SparkSession, path: str) -> None:
-    spark.createDataFrame([("done",)], "state string").coalesce(1).write.mode("overwrite").json(path)
+def misfiled(bars: DataFrame) -> DataFrame:
+    """The bars stored under another trading month than that of their instant."""
+    return bars.select("instrument_id", "ts_start_utc", month_of().alias("stored_month"), derived_month().alias("derived_month")).where(
+        F.col("stored_month") != F.col("derived_month")).distinct()
 
 
 class BarStore:
@@ -111,7 +140,7 @@ class BarStore:
         schema = schemas.SCHEMAS[name]
         if not self.exists(name):
             return self.spark.createDataFrame([], schema)
-        stored = StructType([*schema.fields, StructField(MONTH, IntegerType())]) if name in PARTITIONED else schema
+        stored = StructType([*schema.fields, StructField(MONTH, IntegerType())]) if name in MONTHLY else schema
         df = self.spark.read.schema(stored).parquet(self.path(name))
         if months is not None:
             df = df.where(months)
@@ -123,13 +152,11 @@ class BarStore:
         return self.read(name, months).where(F.col("trading_date_ct_int").between(td_min, td_max))
 
     def _prepare(self, name: str, df: DataFrame) -> DataFrame:
-        cols = [f.name for f in schemas.SCHEMAS[name].fields]
-        df = df.select(*cols)
-        if name in PARTITIONED:
-            df = (df.withColumn(MONTH, (F.col("trading_date_ct_int") / 100).cast("int"))
-                  .repartition(MONTH, "instrument_id")
-                  .sortWithinPartitions("instrument_id", "ts_start_utc" if name == "minute_bars"
-                                        else "bucket_start_utc"))
+        df = df.select(*[f.name for f in schemas.SCHEMAS[name].fields])
+        if name in MONTHLY:
+            month, time = MONTHLY[name]
+            df = (df.withColumn(MONTH, month()).repartition(MONTH, "instrument_id")
+                  .sortWithinPartitions("instrument_id", time))
         return df
 
     def replace_months(self, name: str, df: DataFrame, months: DataFrame) -> None:
@@ -137,25 +164,37 @@ class BarStore:
 
         Spark overwrites the months that `df` has rows of; each other one that is stored is
         overwritten by an empty file. There is a month for every calendar month of history at most.
+        The index of misfiled bars follows each change of the one-minute bars.
         """
         prepared = self._prepare(name, df)
         (prepared.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH)
          .parquet(self.path(name)))
-        filled = df.select((F.col("trading_date_ct_int") / 100).cast("int").alias(MONTH)).distinct()
+        filled = prepared.select(MONTH).distinct()
         for row in months.select(MONTH).distinct().join(filled, MONTH, "left_anti").collect():
             emptied = os.path.join(self.path(name), f"{MONTH}={row[0]}")
             if _exists(self.spark, emptied):
                 prepared.drop(MONTH).limit(0).coalesce(1).write.mode("overwrite").parquet(emptied)
+        if name == "minute_bars":
+            self.replace_months("misfiled_bars", misfiled(df), months)
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         w = self._prepare(name, df).write.mode("overwrite")
-        if name in PARTITIONED:
+        if name in MONTHLY:
             w = w.partitionBy(MONTH)
         w.parquet(self.path(name))
+        if name == "minute_bars":
+            self.overwrite("misfiled_bars", misfiled(self.read("minute_bars")))
 
     def append(self, name: str, df: DataFrame) -> None:
         self._prepare(name, df).write.mode("append").parquet(self.path(name))
 
+    def put_batch(self, name: str, batch: str, df: DataFrame) -> None:
+        """Add the rows of one job to a log table. Doing it again with the same batch name replaces them by themselves."""
+        w = self._prepare(name, df).write.mode("overwrite")
+        if name in MONTHLY:
+            w = w.partitionBy(MONTH)
+        w.parquet(os.path.join(self.path(name), f"batch={batch}"))
+
     def initialise(self, instruments: DataFrame, minute_bars: DataFrame, import_runs: DataFrame,
                    bars_30m: DataFrame) -> None:
         """Create all four tables from existing data (for a new store)."""
@@ -163,11 +202,3 @@ class BarStore:
         self.overwrite("minute_bars", minute_bars)
         self.overwrite("import_runs", import_runs)
         self.overwrite("bars_30m", bars_30m)
-
-
-def staged(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, os.path.join(path, "_STAGED"))
-
-
-def mark_staged(spark: SparkSession, path: str) -> None:
-    _write_marker(spark, os.path.join(path, "_STAGED"))

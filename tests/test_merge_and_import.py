@@ -141,7 +141,7 @@ def test_repeating_an_old_import_keeps_later_ones(spark, scratch_dir):
     assert {r.close for r in store.read("minute_bars").collect()} == {2.0}
 
 
-@pytest.mark.parametrize("writes", [1, 2, 3])
+@pytest.mark.parametrize("writes", [1, 2, 4])
 def test_a_rerun_after_a_stop_ends_the_same(spark, scratch_dir, monkeypatch, writes):
     load = _one_load(spark, 1, datetime.datetime(2025, 1, 31, 9, 0), range(1, 21))
     whole = _empty_store(spark, os.path.join(scratch_dir, "whole"))
@@ -150,7 +150,7 @@ def test_a_rerun_after_a_stop_ends_the_same(spark, scratch_dir, monkeypatch, wri
 
     def until_stop(write):
         def run(*args):
-            if len(done) == writes:
+            if len(done) >= writes:
                 raise RuntimeError("stopped")
             done.append(write(*args))
         return run
