@@ -96,6 +96,11 @@ LOAD_ROWS = _s(
     ("cells", ArrayType(StringType()), False),
 )
 
+LOAD_MANIFESTS = _s(
+    ("load_id", LongType(), False),
+    ("record_count", LongType(), True),
+)
+
 TIME_WINDOWS = _s(
     ("window_name", StringType(), False),
     ("anchor", StringType(), False),
@@ -118,6 +123,12 @@ DELIVERIES = StructType([
     *MINUTE_BARS.fields,
 ])
 
+BAR_VERSIONS = StructType([
+    *MINUTE_BARS.fields,
+    StructField("valid_from_load_id", LongType(), True),
+    StructField("valid_to_load_id", LongType(), True),
+])
+
 APPLIED_LOADS = _s(
     ("load_id", LongType(), False),
     ("requested_at", TimestampType(), False),
@@ -153,10 +164,12 @@ SCHEMAS = {
     "bars_30m": BARS_30M,
     "bar_loads": BAR_LOADS,
     "load_rows": LOAD_ROWS,
+    "load_manifests": LOAD_MANIFESTS,
     "time_windows": TIME_WINDOWS,
     "misfiled_bars": MISFILED_BARS,
     "deliveries": DELIVERIES,
     "original_bars": MINUTE_BARS,
+    "bar_versions": BAR_VERSIONS,
     "applied_loads": APPLIED_LOADS,
     "withdrawn_loads": WITHDRAWN_LOADS,
     "count_corrections": COUNT_CORRECTIONS,

@@ -53,6 +53,7 @@ MONTHLY = {
     "misfiled_bars": (lambda: F.col("stored_month"), "ts_start_utc"),
     "deliveries": (month_of, "ts_start_utc"),
     "original_bars": (derived_month, "ts_start_utc"),
+    "bar_versions": (month_of, "ts_start_utc"),
 }
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionbars import schemas
 from sessionbars.sources.store import path_exists
 
-TABLES = ("instruments", "import_runs", "minute_bars", "bar_loads", "load_rows", "time_windows")
+TABLES = ("instruments", "import_runs", "minute_bars", "bar_loads", "load_rows", "load_manifests", "time_windows")
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -56,6 +56,10 @@ def load_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "load_rows")
 
 
+def load_manifests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "load_manifests")
+
+
 def time_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "time_windows")
 

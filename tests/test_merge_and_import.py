@@ -192,7 +192,8 @@ def test_interleaved_loads_arrive_whole(spark, scratch_dir):
     stores = [_empty_store(spark, os.path.join(scratch_dir, n)) for n in ("batch", "stream")]
     import_job.import_loads(spark, stores[0].root, loads, rows)
     for _ in range(2):  # the second run is a restart
-        load_stream.run_load_stream(spark, stores[1].root, loads, source, os.path.join(scratch_dir, "out"))
+        announced = load_stream.announced_by_table(loads, rows)
+        load_stream.LoadStream(spark, stores[1].root, os.path.join(scratch_dir, "out"), loads, announced).run(source)
     assert _content(stores[0]) == _content(stores[1])
 
 
