@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionbars.llm.native_words import normal_words, shingles
+from sessionbars.sources.store import cut_lineage
 
 #: Usual notices, by SPDX identifier.
 NOTICES = (
@@ -38,35 +39,53 @@ def _rare_bigrams(known: DataFrame, percent: int) -> DataFrame:
     """Bigrams of which every match of a template has at least one, with their places in the template.
 
     A match lacks at most n - low of a template's n bigrams, so one more than that is enough. Those with
-    the longest words are taken, as they are the rarest in other texts. Each has the one before it, by
-    which runs of them are told.
+    the longest words are taken, as they are the rarest in other texts.
     """
     own = Window.partitionBy("template_id")
     letters = F.length(F.get("words", F.col("place"))) + F.coalesce(F.length(F.get("words", F.col("place") + 1)), F.lit(0))
     return (known.select("template_id", "words", "span", "n", F.posexplode("run").alias("place", "bigram"))
             .withColumn("rank", F.dense_rank().over(own.orderBy(letters.desc(), "bigram")))
             .where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / (200 - percent)) + 1)
-            .select("template_id", "span", "n", "place", "bigram", F.lag("bigram").over(own.orderBy("place")).alias("earlier"),
-                    F.lag("place").over(own.orderBy("place")).alias("earlier_place")))
+            .select("template_id", "span", "n", "place", "bigram",
+                    F.array_max(F.transform(F.slice("words", F.col("place") + 1, 2), lambda w: F.struct(F.length(w), w.alias("word"))))["word"].alias("word")))
 
 
-def _passages(docs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+def _texts_with_marks(docs: DataFrame, rare: DataFrame) -> DataFrame:
+    """The texts that hold a rare bigram, with its places; no other text can match a template.
+
+    The bigrams of the few templates, and the longer word of each, are written into the plan as sets. So most
+    other texts end at their words, before any bigram is built.
+    """
+    bigrams, telling = ([r[0] for r in rare.select(c).distinct().collect()] for c in ("bigram", "word"))
+    if not bigrams:
+        return docs.limit(0).select(F.monotonically_increasing_id().alias("row"), "id", "text", *[F.array().cast(t).alias(c) for c, t in (
+            ("words", "array<string>"), ("own", "array<bigint>"), ("marks", "array<struct<at:int,bigram:bigint>>"))])
+    hashed = (docs.select("id", "text", normal_words(F.col("text")).alias("words")).where(F.exists("words", lambda w: w.isin(telling)))
+              .select("id", "text", "words", shingles(F.col("words"), 2).alias("own")))
+    places = F.transform("own", lambda b, k: F.when(b.isin(bigrams), F.struct(k.alias("at"), b.alias("bigram"))))
+    marked = hashed.select(F.monotonically_increasing_id().alias("row"), "*", F.array_compact(places).alias("marks"))
+    return cut_lineage(marked.where(F.size("marks") > 0))
+
+
+def _passages(texts: DataFrame, rare: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """Runs of words, as long as a template, that match it: id, part, license_id and dice; of overlapping ones the best."""
-    rare = F.broadcast(_rare_bigrams(known, percent))
-    start = F.col("at") - F.col("place")
-    first, last = F.greatest(start, F.lit(0)), F.least(start + F.col("span"), F.size("own"))
-    told = F.coalesce(F.get("own", start + F.col("earlier_place")) == F.col("earlier"), F.lit(False))
-    windows = (docs.select("id", normal_words(F.col("text")).alias("words")).where(F.size("words") > 0)
-               .select("id", "words", shingles(F.col("words"), 2).alias("own"))
-               .select("id", "words", "own", F.posexplode("own").alias("at", "bigram"))
-               .join(rare, "bigram").where(~told & ((last - first) * (200 - percent) >= F.col("n") * percent))
-               .select("id", "words", "template_id", first.alias("first"), last.alias("last"),
-                       F.array_distinct(F.slice("own", first + 1, last - first)).alias("own")))
+    start = F.col("m.at") - F.col("place")
+    tries = (texts.select("row", F.explode("marks").alias("m")).join(F.broadcast(rare), F.col("m.bigram") == F.col("bigram"))
+             .select("row", "template_id", "span", "n", start.alias("start")).distinct())
+    first, last = F.greatest(F.col("start"), F.lit(0)), F.least(F.col("start") + F.col("span"), F.size("own"))
+    windows = (tries.join(texts.select("row", "id", "words", "own"), "row")
+               .where((last - first) * (200 - percent) >= F.col("n") * percent)
+               .select("row", "id", "template_id", first.alias("first"), last.alias("last"),
+                       F.array_distinct(F.slice("own", first + 1, last - first)).alias("own"), F.slice("words", first + 1, last - first + 1).alias("words")))
     matches = (windows.join(F.broadcast(known.select("template_id", "license_id", "template")), "template_id")
-               .withColumn("dice", _dice()).where(F.col("dice") * 100 >= percent))
-    place = F.struct((-F.col("dice")).alias("order"), "license_id", "first", "last",
-                     F.array_join(F.slice("words", F.col("first") + 1, F.col("last") - F.col("first") + 1), " ").alias("part"))
-    found = matches.groupBy("id", F.xxhash64("words").alias("text")).agg(F.sort_array(F.collect_set(place)).alias("places"))
+               .withColumn("dice", _dice()).where(F.col("dice") * 100 >= percent)
+               .select("row", "id", "license_id", "first", "last", "dice", F.array_join("words", " ").alias("part")))
+    # Passages compete only within a run of overlapping ones.
+    by_place = Window.partitionBy("row").orderBy("first", "last", "license_id")
+    reach = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    runs = matches.withColumn("_new", F.when(F.col("first") > reach, 1).otherwise(0)).withColumn("_run", F.sum("_new").over(by_place))
+    place = F.struct((-F.col("dice")).alias("order"), "license_id", "first", "last", "part")
+    found = runs.groupBy("row", "id", "_run").agg(F.sort_array(F.collect_set(place)).alias("places"))
     free = F.aggregate("places", F.slice("places", 1, 0), lambda kept, new: F.when(
         F.exists(kept, lambda old: (old["first"] <= new["last"]) & (new["first"] <= old["last"])), kept).otherwise(F.concat(kept, F.array(new))))
     return found.select("id", F.explode(free).alias("p")).select("id", "p.part", "p.license_id", (-F.col("p.order")).alias("dice"))
@@ -93,20 +112,21 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
     """
     bigrams = F.array_distinct(shingles(F.col("words"), 2))
     low, high = (F.ceil(F.col("n") * percent / (200 - percent)), F.floor(F.col("n") * (200 - percent) / percent))
-    known = (templates.select("license_id", normal_words(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
-             .select("license_id", "words", shingles(F.col("words"), 2).alias("run"), bigrams.alias("template"))
-             .select("*", F.xxhash64("license_id", "words").alias("template_id"), F.size("run").alias("span"), F.size("template").alias("n")))
+    known = cut_lineage(templates.select("license_id", normal_words(F.col("text")).alias("words")).where(F.size("words") > 0).distinct())
+    known = cut_lineage(known.select("license_id", "words", shingles(F.col("words"), 2).alias("run"), bigrams.alias("template"))
+                        .select("*", F.xxhash64("license_id", "words").alias("template_id"), F.size("run").alias("span"), F.size("template").alias("n")))
+    rare = cut_lineage(_rare_bigrams(known, percent))
+    texts = _texts_with_marks(docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")), rare)
     sizes = F.broadcast(known.select("template_id", F.explode(F.sequence(low, high)).alias("size")))
-    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     parts = F.array_distinct(F.concat(F.split("text", r"\n"), F.split("text", r"\n[ \t\r]*\n")))
-    units = (docs.select("id", F.explode(parts).alias("part")).where("part <> ''")
+    units = (texts.select("id", F.explode(parts).alias("part")).where("part <> ''")
              .select("id", "part", normal_words(F.col("part")).alias("words"))
              .select("id", "part", bigrams.alias("own")).withColumn("size", F.size("own").cast("long")))
     matches = (units.join(sizes, "size").join(F.broadcast(known.select("template_id", "license_id", "template")), "template_id")
                .withColumn("dice", _dice()).where(F.col("dice") * 100 >= percent))
     best = (matches.groupBy("id", "part").agg(F.min(F.struct((-F.col("dice")).alias("order"), "license_id")).alias("best"))
             .select("id", "part", F.col("best.license_id").alias("license_id"), (-F.col("best.order")).alias("dice")))
-    both = best.withColumn("passage", F.lit(0)).unionByName(_passages(docs, known, percent).distinct().withColumn("passage", F.lit(1)))
+    both = best.withColumn("passage", F.lit(0)).unionByName(_passages(texts, rare, known, percent).distinct().withColumn("passage", F.lit(1)))
     return (both.groupBy("id", "license_id")
             .agg(F.max("dice").alias("dice"), F.greatest(F.count_if(F.col("passage") == 0), F.count_if(F.col("passage") == 1)).alias("n_places"),
                  F.min(F.struct((-F.col("dice")).alias("order"), "passage", "part")).alias("first"))
