@@ -41,13 +41,14 @@ def _rare_bigrams(known: DataFrame, percent: int) -> DataFrame:
     A match lacks at most n - low of a template's n bigrams, so one more than that is enough. Those with
     the longest words are taken, as they are the rarest in other texts.
     """
-    own = Window.partitionBy("template_id")
-    letters = F.length(F.get("words", F.col("place"))) + F.coalesce(F.length(F.get("words", F.col("place") + 1)), F.lit(0))
-    return (known.select("template_id", "words", "span", "n", F.posexplode("run").alias("place", "bigram"))
-            .withColumn("rank", F.dense_rank().over(own.orderBy(letters.desc(), "bigram")))
-            .where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / (200 - percent)) + 1)
-            .select("template_id", "span", "n", "place", "bigram",
-                    F.array_max(F.transform(F.slice("words", F.col("place") + 1, 2), lambda w: F.struct(F.length(w), w.alias("word"))))["word"].alias("word")))
+    def place(bigram: Column, k: Column) -> Column:
+        first, second = F.get("words", k), F.coalesce(F.get("words", k + 1), F.lit(""))
+        longer = F.when(F.length(second) > F.length(first), second).otherwise(first)
+        return F.struct(k.alias("place"), bigram.alias("bigram"), (F.length(first) + F.length(second)).alias("letters"), longer.alias("word"))
+
+    places = known.select("template_id", "span", "n", F.inline(F.transform("run", place)))
+    rank = F.dense_rank().over(Window.partitionBy("template_id").orderBy(F.desc("letters"), "bigram"))
+    return places.withColumn("rank", rank).where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / (200 - percent)) + 1).drop("rank", "letters")
 
 
 def _texts_with_marks(docs: DataFrame, rare: DataFrame) -> DataFrame:
@@ -60,9 +61,9 @@ def _texts_with_marks(docs: DataFrame, rare: DataFrame) -> DataFrame:
     if not bigrams:
         return docs.limit(0).select(F.monotonically_increasing_id().alias("row"), "id", "text", *[F.array().cast(t).alias(c) for c, t in (
             ("words", "array<string>"), ("own", "array<bigint>"), ("marks", "array<struct<at:int,bigram:bigint>>"))])
-    hashed = (docs.select("id", "text", normal_words(F.col("text")).alias("words")).where(F.exists("words", lambda w: w.isin(telling)))
+    hashed = (docs.select("id", "text", normal_words(F.col("text")).alias("words")).where(F.expr(f"exists(words, w -> w in ({', '.join(map(repr, telling))}))"))
               .select("id", "text", "words", shingles(F.col("words"), 2).alias("own")))
-    places = F.transform("own", lambda b, k: F.when(b.isin(bigrams), F.struct(k.alias("at"), b.alias("bigram"))))
+    places = F.expr(f"transform(own, (b, k) -> if(b in ({', '.join(f'{b}L' for b in bigrams)}), struct(k as at, b as bigram), null))")
     marked = hashed.select(F.monotonically_increasing_id().alias("row"), "*", F.array_compact(places).alias("marks"))
     return cut_lineage(marked.where(F.size("marks") > 0))
 
