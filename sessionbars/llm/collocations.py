@@ -13,6 +13,7 @@ later. All other followers of a prefix share one entry, which keeps the totals e
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,10 @@ BREAK = b"."
 _TO_PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 9)
 #: Bits of the table of frequent phrases (8 MB).
 BITS = 1 << 26
-#: A stripe is split by its next words into this many parts, so that no task merges all followers of a frequent word.
-PARTS = 16
-TOP_PARTS = 256  # of the prefix of no words, which all words follow
+#: Stripes of prefixes that make up at least 1 / HOT of all words are split by their next words into this many
+#: parts, so that no task merges all followers of a hot prefix. There are at most HOT such prefixes of each length.
+HOT = 1024
+PARTS = 256
 TEXT_BYTES = 1 << 23
 UNKNOWN_LANG = "und"
 STRIPES = "lang string, prefix string, part int, total long, next array<string>, count array<long>"
@@ -40,6 +42,14 @@ MERGED = STRIPES + ", mark array<long>"
 _PLACE = np.array([0x9E3779B97F4A7C15 * (2 * k + 3) % 2**64 | 1 for k in range(32)], dtype=np.uint64)
 
 
+@dataclass
+class Frequent:
+    """The frequent phrases of one length, as set bits of a table whose size doesn't depend on the data, and the hot ones."""
+
+    bits: np.ndarray
+    hot: np.ndarray
+
+
 def _marks(lang: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
     """A place in the bit table for each phrase, from the hashes of its language and words."""
     total = lang.copy()
@@ -51,7 +61,7 @@ def _marks(lang: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
 class Tokens:
     """The words of several texts in a row, with breaks between pieces, and the phrases among them that may be frequent."""
 
-    def __init__(self, texts: list[bytes], langs: list[str], known: list[np.ndarray]):
+    def __init__(self, texts: list[bytes], langs: list[str], known: list[Frequent]):
         found = [t.translate(_TO_PIECES).replace(BREAK, b" . ").split() + [BREAK] for t in texts]
         size = [len(f) for f in found]
         words = pa.array([w for f in found for w in f], pa.binary()).dictionary_encode()
@@ -66,8 +76,12 @@ class Tokens:
         self.known = known
 
     def phrases(self, length: int) -> np.ndarray:
-        """For each position the number of the phrase of `length` words that starts there, or -1 if it can't be frequent."""
+        """For each position the number of the phrase of `length` words that starts there, or -1 if it can't be frequent.
+
+        Sets `parts`, the number of parts of each phrase's stripe.
+        """
         if not length:
+            self.parts = np.full(len(self.langs), PARTS)
             return np.where(self.is_word, self.lang, -1).astype(np.int64)
         shorter = self.phrases(length - 1)
         end = len(self.code) - length + 1
@@ -79,7 +93,8 @@ class Tokens:
         _, first, number = np.unique(key, return_index=True, return_inverse=True)
         first = at[first]
         mark = _marks(self.lang_hash[self.lang[first]], [self.word_hash[self.code[first + k]] for k in range(length)])
-        is_known = (self.known[length - 1][mark >> 3] >> (mark & 7).astype(np.uint8)) & 1 == 1
+        is_known = (self.known[length - 1].bits[mark >> 3] >> (mark & 7).astype(np.uint8)) & 1 == 1
+        self.parts = np.where(np.isin(mark, self.known[length - 1].hot), PARTS, 1)
         out = np.full(len(self.code), -1, dtype=np.int64)
         out[at[is_known[number]]] = number[is_known[number]]
         return out
@@ -92,11 +107,10 @@ class Tokens:
         if length:
             goes_on = prefix[1:len(prefix) - length + 1] >= 0  # all but the first word of the longer phrase
             follower = np.append(np.where(goes_on, self.code[length:], -1), np.full(length, -1))
-        parts = PARTS if length else TOP_PARTS
-        part = np.append((self.word_hash >> np.uint64(40)).astype(np.int64) % parts, 0)
         code = follower[at].astype(np.int64)
+        part = np.append((self.word_hash >> np.uint64(40)).astype(np.int64), 0)[code] % self.parts[prefix[at]]
         many = len(self.words) + 1
-        key, first, count = np.unique((prefix[at] * parts + part[code]) * many + code + 1, return_index=True, return_counts=True)
+        key, first, count = np.unique((prefix[at] * PARTS + part) * many + code + 1, return_index=True, return_counts=True)
         group, code = key // many, key % many - 1
         start = np.flatnonzero(np.diff(group, prepend=-1))
         offsets = pa.array(np.append(start, len(group)), pa.int32())
@@ -105,12 +119,12 @@ class Tokens:
         text = pc.binary_join_element_wise(*names, b" ") if names else pa.array([b""] * len(start), pa.binary())
         followers = self.words.take(pa.array(code, mask=code < 0)).cast(pa.string())
         return pa.record_batch({
-            "lang": self.langs.take(pa.array(self.lang[head])), "prefix": text.cast(pa.string()), "part": pa.array(group[start] % parts, pa.int32()),
+            "lang": self.langs.take(pa.array(self.lang[head])), "prefix": text.cast(pa.string()), "part": pa.array(group[start] % PARTS, pa.int32()),
             "total": np.add.reduceat(count, start) if len(start) else np.empty(0, np.int64),
             "next": pa.ListArray.from_arrays(offsets, followers), "count": pa.ListArray.from_arrays(offsets, pa.array(count, pa.int64()))})
 
 
-def _count(length: int, known: list[np.ndarray]) -> object:
+def _count(length: int, known: list[Frequent]) -> object:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, texts = iter(batch.column(0).to_pylist()), (t or b"" for t in batch.column(1).to_pylist())
@@ -169,20 +183,21 @@ def _merge(length: int, least: int) -> object:
     return run
 
 
-def count_stripes(docs: DataFrame, length: int, known: list[np.ndarray], least: int) -> DataFrame:
+def count_stripes(docs: DataFrame, length: int, known: list[Frequent], least: int) -> DataFrame:
     """The merged stripes of all prefixes of `length` words, with the followers that occur at least `least` times."""
     local = docs.mapInArrow(_count(length, known), STRIPES)
     return cut_lineage(local.repartition("lang", "prefix", "part").sortWithinPartitions("lang", "prefix", "part").mapInArrow(_merge(length, least), MERGED))
 
 
-def _bit_table(stripes: DataFrame) -> np.ndarray:
-    """The frequent phrases of stripes as set bits; its size doesn't depend on the data."""
-    chunks = stripes.select(F.explode("mark").alias("m")).select((F.col("m") + 1).alias("p"))
-    chunks = chunks.groupBy(F.bitmap_bucket_number("p").alias("chunk")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits"))
-    out = np.zeros(BITS // 8, dtype=np.uint8)
+def _frequent(stripes: DataFrame, n_words: int) -> Frequent:
+    """The frequent phrases of stripes, for the tasks that count longer ones."""
+    marks = stripes.select(F.explode(F.arrays_zip("count", "mark")).alias("p")).select("p.count", (F.col("p.mark") + 1).alias("place"))
+    chunks = marks.groupBy(F.bitmap_bucket_number("place").alias("chunk")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    table = np.zeros(BITS // 8, dtype=np.uint8)
     for chunk, bits in chunks.collect():
-        out[(chunk - 1) * 4096:chunk * 4096] = np.frombuffer(bits, dtype=np.uint8)
-    return out
+        table[(chunk - 1) * 4096:chunk * 4096] = np.frombuffer(bits, dtype=np.uint8)
+    hot = marks.where(F.col("count") * HOT >= n_words).select("place").collect()
+    return Frequent(table, np.array([r[0] - 1 for r in hot], dtype=np.int64))
 
 
 def _phrases(stripes: DataFrame) -> DataFrame:
@@ -207,7 +222,10 @@ def collocations(documents: DataFrame, longest: int = 3, least: int = 10, absorb
     levels, known = [], []
     for length in range(longest):
         levels.append(count_stripes(docs, length, known, least))
-        known.append(_bit_table(levels[-1]))
+        if length == 0:
+            n_words = levels[0].agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
+        if length < longest - 1:
+            known.append(_frequent(levels[-1], n_words))
     words = levels[0].groupBy("lang").agg(F.sum("total").alias("n"))
     parts = levels[1]
     for level in levels[2:]:
@@ -238,7 +256,7 @@ def collocations(documents: DataFrame, longest: int = 3, least: int = 10, absorb
 def strongest(found: DataFrame, most: int) -> DataFrame:
     """The best phrases of each language with their rank: by score, then count, then bytes."""
     order = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    return found.withColumn("rank", order.cast("long")).where(F.col("rank") <= most).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return found.withColumn("rank", order).where(F.col("rank") <= most).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def documents_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
