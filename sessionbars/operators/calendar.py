@@ -44,8 +44,8 @@ def minute_gap_report(bars: DataFrame) -> DataFrame:
     with the minutes just before and after the day added, are the missing runs.
     """
     stored, derived = F.col("trading_date_ct_int"), cal.trading_date_int("ts_start_utc")
-    # The 16:00 hour is the last 60 instants of every trading day.
-    expected = F.when(~cal.ct_minute_of_day("ts_start_utc").between(960, 1019), F.col("ts_start_utc"))
+    # The 16:00 hour is the last 60 instants of every trading day; a bar off the full minute is none of them.
+    expected = F.when((F.col("ts_start_utc") % 60 == 0) & ~cal.ct_minute_of_day("ts_start_utc").between(960, 1019), F.col("ts_start_utc"))
     rows = bars.select("instrument_id", stored.alias("_stored"), derived.alias("_derived"), expected.alias("_ts"))
 
     def mark(day: str, ts: Column, is_listed: bool) -> Column:

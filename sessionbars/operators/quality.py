@@ -58,11 +58,10 @@ def constraint_check(minute_bars: DataFrame, import_runs: DataFrame, include_env
 def _duplicates(df: DataFrame, table: str, key: list[str]) -> DataFrame:
     """Key values held by more than one row, with row and distinct-row counts.
 
-    Rows are first counted per whole row (the distinct rows, with multiplicity),
-    then per key; both aggregates are keyed by a superset of `key`, so one shuffle on
-    the key serves both.
+    Keys are counted first, so only the rows of the few repeated keys are compared as a whole.
     """
-    per_row = df.repartition(*key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*key)
+    per_row = df.join(repeated, key, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_row.groupBy(*key).agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
     return per_key.where(F.col("n_rows") > 1).select(
         F.lit(table).alias("table_name"), F.lit(",".join(key)).alias("key_name"),

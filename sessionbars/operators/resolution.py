@@ -50,15 +50,22 @@ def window_bars_auto_resolution(bars: DataFrame, buckets: DataFrame,
                                 runs: dict[str, Sequence[DayWindow]]) -> DataFrame:
     """For each named run of windows, aggregates served at the run's resolution.
 
-    `buckets` must carry `n_instants` (see `rollup_30m_with_instants`) so the bar
-    count is the number of distinct instants at both resolutions.
+    `buckets` must carry `n_instants` and `is_regular` (see `rollup_30m_with_instants`), so the bar
+    count is the number of distinct instants at both resolutions. Days with an irregular bucket
+    are served from one-minute bars.
     """
+    irregular = buckets.where(~F.col("is_regular")).select(*DAY_KEY).distinct()
+    regular, other_days = buckets.join(irregular, DAY_KEY, "left_anti"), bars.join(irregular, DAY_KEY, "left_semi")
+
+    def half_hourly(windows: Sequence[DayWindow]) -> DataFrame:
+        return metrics_from_buckets(regular, windows, count_col="n_instants").unionByName(metrics_from_minutes(other_days, windows))
+
     parts = []
     for run_name, windows in runs.items():
         if not windows:
             raise ValueError(f"run {run_name} has no windows")
         edges = {edge % 30 for w in windows for edge in (w.start, w.end + 1)}
-        resolution, df = (("30m", metrics_from_buckets(buckets, windows, count_col="n_instants")) if edges == {0}
+        resolution, df = (("30m", half_hourly(windows)) if edges == {0}
                           else ("1m", metrics_from_minutes(bars, windows)))
         parts.append(df.select(F.lit(run_name).alias("run_name"), F.lit(resolution).alias("resolution"),
                                "window_name", *DAY_KEY, *VALUE_COLUMNS))

@@ -68,13 +68,18 @@ def rollup_30m(bars: DataFrame, derived_from_import_id: F.Column | None = None)
 
 
 def rollup_30m_with_instants(bars: DataFrame) -> DataFrame:
-    """`rollup_30m` plus `n_instants`, the distinct instants of each bucket.
+    """`rollup_30m` plus `n_instants`, the distinct instants of each bucket, and `is_regular`.
 
     bar_count_1m counts rows, so a key stored twice with different values counts
-    twice; window metrics served from buckets use n_instants to count instants.
+    twice; window metrics served from buckets use n_instants to count instants. A bucket is
+    regular if its bars are stored under the date and minute of their instants. The same instant may
+    be in an irregular bucket and in another one.
     """
     agg = _bucket_aggregates(bars).withColumnRenamed("_instants", "n_instants")
-    return _label(agg, extra=("n_instants",))
+    start = F.col("_g") * 60
+    regular = ((F.col("_g") % 30 == 0) & (cal.ct_minute_of_day(start) == F.col("bucket_ct_minute_of_day"))
+               & (cal.trading_date_int(start) == F.col("trading_date_ct_int")))
+    return _label(agg.withColumn("is_regular", regular), extra=("n_instants", "is_regular"))
 
 
 def bucket_completeness_daily(buckets: DataFrame) -> DataFrame:

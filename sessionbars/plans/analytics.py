@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sessionbars.functions import windows as win
 from sessionbars.operators import analyses, bars as bar_ops, calendar as cal_ops, quality
-from sessionbars.operators import resolution, rollup, saved_windows, window_metrics as wm
+from sessionbars.operators import presence, resolution, rollup, saved_windows, window_metrics as wm
 from sessionbars.sources import tables
 from sessionbars.sources.store import BarStore, new_scratch_dir
 
@@ -198,6 +198,13 @@ def window_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return wm.window_coverage(_bars(spark, base_dir), _windows(spark, base_dir), X_TOLERANCE)
 
 
+def window_support_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete days of every half-hour aligned window, from a newly written table of present minutes."""
+    store = BarStore(spark, new_scratch_dir(spark, "presence-store"))
+    store.overwrite("present_minutes", presence.present_minutes(_bars(spark, base_dir)))
+    return presence.window_support_grid(store.read("present_minutes"), X_TOLERANCE)
+
+
 def multi_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return saved_windows.multi_window_metrics(_bars(spark, base_dir), _windows(spark, base_dir), X_TOLERANCE)
 

@@ -129,6 +129,13 @@ BAR_VERSIONS = StructType([
     StructField("valid_to_load_id", LongType(), True),
 ])
 
+PRESENT_MINUTES = _s(
+    ("instrument_id", LongType(), False),
+    ("trading_date_ct_int", IntegerType(), False),
+    ("minutes", ArrayType(IntegerType()), False),
+    ("repeated", ArrayType(IntegerType()), False),
+)
+
 APPLIED_LOADS = _s(
     ("load_id", LongType(), False),
     ("requested_at", TimestampType(), False),
@@ -170,6 +177,7 @@ SCHEMAS = {
     "deliveries": DELIVERIES,
     "original_bars": MINUTE_BARS,
     "bar_versions": BAR_VERSIONS,
+    "present_minutes": PRESENT_MINUTES,
     "applied_loads": APPLIED_LOADS,
     "withdrawn_loads": WITHDRAWN_LOADS,
     "count_corrections": COUNT_CORRECTIONS,

@@ -54,6 +54,7 @@ MONTHLY = {
     "deliveries": (month_of, "ts_start_utc"),
     "original_bars": (derived_month, "ts_start_utc"),
     "bar_versions": (month_of, "ts_start_utc"),
+    "present_minutes": (month_of, "trading_date_ct_int"),
 }
 
 
