@@ -2,12 +2,12 @@
 
 A stripe is the counter of the words that follow a prefix. Tasks count stripes of their own texts, and
 equal prefixes are merged entry by entry. The stripes of prefixes of no, one and two words hold all that the scores
-need: the phrases (prefix and next word), how often each prefix occurs (the stripe's total) and the largest count
-among the longer phrases that contain a phrase.
+need: the phrases (prefix and next word) with their counts, how often each prefix occurs (its own entry in the stripe
+of the shorter prefix; the total of the shortest is the number of words), and the largest count among the longer phrases
+that contain a phrase.
 
 A phrase can only be frequent if its parts are. So each length only counts what extends frequent phrases of the
-length before; those are looked up in a bit table of fixed size. A false hit there costs a count that is dropped
-later. All other followers of a prefix share one entry, which keeps the totals exact.
+length before; those are looked up in a bit table of fixed size. A false hit there costs a count that is dropped later.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ HOT = 1024
 PARTS = 256
 TEXT_BYTES = 1 << 23
 UNKNOWN_LANG = "und"
-STRIPES = "lang string, prefix string, part int, total long, next array<string>, count array<long>"
-MERGED = STRIPES + ", mark array<long>"
+STRIPES = "lang string, prefix string, part int, next array<string>, count array<long>"
+MERGED = STRIPES + ", mark array<long>, total long"
 _PLACE = np.array([0x9E3779B97F4A7C15 * (2 * k + 3) % 2**64 | 1 for k in range(32)], dtype=np.uint64)
 
 
@@ -100,27 +100,26 @@ class Tokens:
         return out
 
     def stripes(self, length: int) -> pa.RecordBatch:
-        """The followers of each prefix of `length` words; a null follower stands for the end of a piece and all words that don't matter."""
+        """The followers of each prefix of `length` words, as far as they may make a frequent phrase with it."""
         prefix = self.phrases(length)
-        at = np.flatnonzero(prefix >= 0)
         follower = np.where(self.is_word, self.code, -1)
         if length:
             goes_on = prefix[1:len(prefix) - length + 1] >= 0  # all but the first word of the longer phrase
             follower = np.append(np.where(goes_on, self.code[length:], -1), np.full(length, -1))
+        at = np.flatnonzero((prefix >= 0) & (follower >= 0))
         code = follower[at].astype(np.int64)
-        part = np.append((self.word_hash >> np.uint64(40)).astype(np.int64), 0)[code] % self.parts[prefix[at]]
-        many = len(self.words) + 1
-        key, first, count = np.unique((prefix[at] * PARTS + part) * many + code + 1, return_index=True, return_counts=True)
-        group, code = key // many, key % many - 1
+        part = (self.word_hash >> np.uint64(40)).astype(np.int64)[code] % self.parts[prefix[at]]
+        many = len(self.words)
+        key, first, count = np.unique((prefix[at] * PARTS + part) * many + code, return_index=True, return_counts=True)
+        group, code = key // many, key % many
         start = np.flatnonzero(np.diff(group, prepend=-1))
         offsets = pa.array(np.append(start, len(group)), pa.int32())
         head = at[first[start]]
         names = [self.words.take(pa.array(self.code[head + k])) for k in range(length)]
         text = pc.binary_join_element_wise(*names, b" ") if names else pa.array([b""] * len(start), pa.binary())
-        followers = self.words.take(pa.array(code, mask=code < 0)).cast(pa.string())
+        followers = self.words.take(pa.array(code)).cast(pa.string())
         return pa.record_batch({
             "lang": self.langs.take(pa.array(self.lang[head])), "prefix": text.cast(pa.string()), "part": pa.array(group[start] % PARTS, pa.int32()),
-            "total": np.add.reduceat(count, start) if len(start) else np.empty(0, np.int64),
             "next": pa.ListArray.from_arrays(offsets, followers), "count": pa.ListArray.from_arrays(offsets, pa.array(count, pa.int64()))})
 
 
@@ -140,13 +139,13 @@ def _merge_neighbours(rows: pa.Table) -> pa.Table:
     start = np.flatnonzero(np.any([np.diff(n, prepend=-1) != 0 for n in names], axis=0))
     size = pc.list_value_length(rows["next"]).to_numpy()
     group = np.repeat(np.repeat(np.arange(len(start)), np.diff(np.append(start, len(rows)))), size)
-    word = pc.list_flatten(rows["next"]).combine_chunks().dictionary_encode(null_encoding="encode")
+    word = pc.list_flatten(rows["next"]).combine_chunks().dictionary_encode()
     count = pc.list_flatten(rows["count"]).to_numpy()
     key = group * max(1, len(word.dictionary)) + word.indices.to_numpy()
     order = np.argsort(key, kind="stable")
     first = np.flatnonzero(np.diff(key[order], prepend=-1))
     offsets = pa.array(np.searchsorted(group[order][first], np.arange(len(start) + 1)), pa.int32())
-    return pa.table({**{c: rows[c].take(pa.array(start)) for c in ("lang", "prefix", "part")}, "total": np.add.reduceat(rows["total"].to_numpy(), start),
+    return pa.table({**{c: rows[c].take(pa.array(start)) for c in ("lang", "prefix", "part")},
                      "next": pa.ListArray.from_arrays(offsets, word.dictionary.take(word.indices.take(pa.array(order[first])))),
                      "count": pa.ListArray.from_arrays(offsets, pa.array(np.add.reduceat(count[order], first), pa.int64()))})
 
@@ -155,7 +154,7 @@ def _finished(stripes: pa.Table, length: int, least: int) -> pa.RecordBatch:
     """Stripes with their frequent followers only, and each of these phrases' place in the bit table."""
     size = pc.list_value_length(stripes["next"]).to_numpy()
     count, word = pc.list_flatten(stripes["count"]).to_numpy(), pc.list_flatten(stripes["next"]).combine_chunks()
-    kept = np.flatnonzero((count >= least) & word.is_valid().to_numpy(zero_copy_only=False))
+    kept = np.flatnonzero(count >= least)
     row, word = np.repeat(np.arange(len(stripes)), size)[kept], word.take(pa.array(kept))
     used, place = np.unique(row, return_inverse=True)
     before = [w for p in stripes["prefix"].take(pa.array(used)).to_pylist() for w in p.encode().split()]
@@ -164,7 +163,8 @@ def _finished(stripes: pa.Table, length: int, least: int) -> pa.RecordBatch:
     mark = _marks(lang, [*hashes.T, word_hashes([w.encode() for w in word.to_pylist()])])
     offsets = pa.array(np.searchsorted(row, np.arange(len(stripes) + 1)), pa.int32())
     lists = {"next": word, "count": pa.array(count[kept]), "mark": pa.array(mark)}
-    out = pa.table({**{c: stripes[c] for c in ("lang", "prefix", "part", "total")}, **{c: pa.ListArray.from_arrays(offsets, v) for c, v in lists.items()}})
+    out = pa.table({**{c: stripes[c] for c in ("lang", "prefix", "part")}, **{c: pa.ListArray.from_arrays(offsets, v) for c, v in lists.items()},
+                    "total": np.add.reduceat(count, np.cumsum(size) - size)})
     return out.combine_chunks().to_batches()[0]
 
 
@@ -201,7 +201,7 @@ def _frequent(stripes: DataFrame, n_words: int) -> Frequent:
 
 
 def _phrases(stripes: DataFrame) -> DataFrame:
-    entry = stripes.select("lang", F.split("prefix", " ").alias("_before"), F.explode(F.arrays_zip("next", "count")).alias("_e"))
+    entry = stripes.select("lang", F.filter(F.split("prefix", " "), lambda w: w != "").alias("_before"), F.explode(F.arrays_zip("next", "count")).alias("_e"))
     return entry.select("lang", F.concat("_before", F.array("_e.next")).alias("words"), F.col("_e.count").alias("a"))
 
 
@@ -227,11 +227,10 @@ def collocations(documents: DataFrame, longest: int = 3, least: int = 10, absorb
         if length < longest - 1:
             known.append(_frequent(levels[-1], n_words))
     words = levels[0].groupBy("lang").agg(F.sum("total").alias("n"))
-    parts = levels[1]
-    for level in levels[2:]:
-        parts = parts.unionByName(level)
-    parts = parts.groupBy("lang", "prefix").agg(F.sum("total").alias("f"))
-
+    parts = _phrases(levels[0])
+    for level in levels[1:-1]:
+        parts = parts.unionByName(_phrases(level))
+    parts = parts.select("lang", _joined("words").alias("phrase"), F.col("a").alias("f"))
     found = _phrases(levels[1])
     for level in levels[2:]:
         found = found.unionByName(_phrases(level))
@@ -244,7 +243,7 @@ def collocations(documents: DataFrame, longest: int = 3, least: int = 10, absorb
     cuts = cuts.select("lang", _joined("words").alias("phrase"), "a", "k", _joined(F.slice("words", F.lit(1), F.col("k"))).alias("_left"),
                        _joined(F.slice("words", F.col("k") + 1, size)).alias("_right"))
     for side, name in (("_left", "l"), ("_right", "r")):
-        cuts = cuts.join(parts.select("lang", F.col("prefix").alias(side), F.col("f").alias(name)), ["lang", side])
+        cuts = cuts.join(parts.select("lang", F.col("phrase").alias(side), F.col("f").alias(name)), ["lang", side])
     whole = {c: F.col(c).cast("decimal(18,0)") for c in "alr"}  # products pass 64 bits
     score = F.expr("(1000000 * a * a) div (l * r)")
     scored = cuts.select("lang", "phrase", F.col("a").alias("_a"), "k", F.col("l").alias("_l"), F.col("r").alias("_r"), *[v.alias(c) for c, v in whole.items()])
@@ -255,8 +254,12 @@ def collocations(documents: DataFrame, longest: int = 3, least: int = 10, absorb
 
 def strongest(found: DataFrame, most: int) -> DataFrame:
     """The best phrases of each language with their rank: by score, then count, then bytes."""
-    order = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    return found.withColumn("rank", order).where(F.col("rank") <= most).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    def rank(*group: str | Column) -> Column:
+        return F.row_number().over(Window.partitionBy("lang", *group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    # The best of 64 parts first, so that no task sorts all phrases of a language.
+    some = found.withColumn("rank", rank(F.pmod(F.xxhash64("phrase"), F.lit(64)))).where(F.col("rank") <= most)
+    best = some.withColumn("rank", rank()).where(F.col("rank") <= most)
+    return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def documents_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
