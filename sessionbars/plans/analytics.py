@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from sessionbars.functions import windows as win
 from sessionbars.operators import analyses, bars as bar_ops, calendar as cal_ops, quality
-from sessionbars.operators import presence, resolution, rollup, saved_windows, window_metrics as wm
+from sessionbars.operators import gap_search, presence, resolution, rollup, saved_windows, window_metrics as wm
 from sessionbars.sources import tables
-from sessionbars.sources.store import BarStore, new_scratch_dir
+from sessionbars.sources.store import BarStore, cut_lineage, new_scratch_dir
 
 X_TOLERANCE = 0.05
 Y_TOLERANCE = 0.10
@@ -198,6 +198,10 @@ def window_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return wm.window_coverage(_bars(spark, base_dir), _windows(spark, base_dir), X_TOLERANCE)
 
 
+def gap_days_to_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gap_search.gap_days_to_fill(cut_lineage(gap_fill_daily(spark, base_dir)), cut_lineage(window_metrics_daily(spark, base_dir)))
+
+
 def window_support_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complete days of every half-hour aligned window, from a newly written table of present minutes."""
     store = BarStore(spark, new_scratch_dir(spark, "presence-store"))
