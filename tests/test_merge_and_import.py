@@ -55,12 +55,13 @@ def test_sequenced_merge_matches_replay(spark):
     store = spark.createDataFrame(stored, schemas.MINUTE_BARS)
     batches = spark.createDataFrame(batch_rows, "load_id bigint, requested_at timestamp, merge_policy string, "
                                     + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.MINUTE_BARS))
-    seq = merge.sequenced(batches, store)
-    got = sorted(tuple(r) for r in merge.merged_store(store, seq).collect())
-    want, counts = _replay(stored, loads)
-    assert got == want
-    got_counts = {r.load_id: (r.n_batch_keys, r.inserted, r.updated) for r in merge.merge_counts(seq).collect()}
-    assert got_counts == counts
+    for forced in (None, "skip", "overwrite"):
+        seq = merge.sequenced(batches, store, forced)
+        got = sorted(tuple(r) for r in merge.merged_store(store, seq).collect())
+        want, counts = _replay(stored, [(n, forced or policy, rows) for n, policy, rows in loads])
+        assert got == want
+        got_counts = {r.load_id: (r.n_batch_keys, r.inserted, r.updated) for r in merge.merge_counts(seq).collect()}
+        assert got_counts == counts
 
 
 def _vendor_tables(spark, folder):
