@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sessionbars.functions import windows as win
 from sessionbars.operators import analyses, bars as bar_ops, calendar as cal_ops, quality
-from sessionbars.operators import gap_search, presence, resolution, rollup, saved_windows, window_metrics as wm
+from sessionbars.operators import distributions, gap_search, presence, resolution, rollup, saved_windows, window_metrics as wm
 from sessionbars.sources import tables
 from sessionbars.sources.store import BarStore, cut_lineage, new_scratch_dir
 
@@ -198,6 +198,15 @@ def window_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return wm.window_coverage(_bars(spark, base_dir), _windows(spark, base_dir), X_TOLERANCE)
 
 
+def market_profile_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return distributions.market_profile_daily(_buckets(spark, base_dir))
+
+
+def trailing_bar_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-minute range and volume over the last twelve months, from monthly summaries that are written first."""
+    return distributions.trailing_bar_distribution(cut_lineage(distributions.monthly_bar_sketches(_bars(spark, base_dir))))
+
+
 def gap_days_to_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     return gap_search.gap_days_to_fill(cut_lineage(gap_fill_daily(spark, base_dir)), cut_lineage(window_metrics_daily(spark, base_dir)))
 
