@@ -1,7 +1,8 @@
 """Which minutes have bars: one small row per instrument and trading day that answers any time-of-day window.
 
 `minutes` holds a whole number for each half hour of the clock, whose bit k stands for its minute k. Minutes that hold
-several instants, as in the repeated autumn hour, are listed in `repeated` once for each further instant.
+several instants, as in the repeated autumn hour, are listed in `repeated` once for each further instant. An instant that is
+stored under several minutes has these in `shared`, as it counts once in a window that holds more than one of them.
 """
 
 from __future__ import annotations
@@ -27,8 +28,17 @@ def present_minutes(bars: DataFrame) -> DataFrame:
         F.bit_or(F.call_function("shiftleft", F.lit(1), F.pmod(minute, F.lit(30)))).alias("bits"), more.alias("more"))
     days = halves.groupBy(*DAY_KEY).agg(F.map_from_entries(F.collect_list(F.struct("half", "bits"))).alias("bits"),
                                         F.array_sort(F.flatten(F.collect_list("more"))).alias("repeated"))
+    shared = (instants.groupBy(*DAY_KEY, "ts_start_utc").agg(F.array_sort(F.collect_set("ct_minute_of_day")).alias("m")).where(F.size("m") > 1)
+              .groupBy(*DAY_KEY).agg(F.array_sort(F.collect_list("m")).alias("shared")))
     minutes = F.transform(F.sequence(F.lit(0), F.lit(HALF_HOURS - 1)), lambda h: F.coalesce(F.try_element_at("bits", h), F.lit(0)))
-    return days.select(*DAY_KEY, minutes.alias("minutes"), "repeated")
+    return days.join(shared, DAY_KEY, "left").select(*DAY_KEY, minutes.alias("minutes"), "repeated",
+                                                     F.coalesce("shared", F.array().cast("array<array<int>>")).alias("shared"))
+
+
+def _counted_again(start: Column, end: Column) -> Column:
+    """How often a window from `start` to `end` counts an instant that it has already counted under another minute."""
+    return F.aggregate("shared", F.lit(0), lambda n, minutes: n + F.greatest(
+        F.size(F.filter(minutes, lambda m: win.minute_in_window(m, start, end))) - 1, F.lit(0)))
 
 
 def observed_minutes(window: DayWindow) -> Column:
@@ -38,7 +48,7 @@ def observed_minutes(window: DayWindow) -> Column:
     masks = {h: sum(1 << k for k, hit in enumerate(bits) if hit) for h, bits in enumerate(inside)}
     once = sum((F.bit_count(F.get("minutes", F.lit(h)).bitwiseAND(F.lit(mask))) for h, mask in masks.items() if mask), F.lit(0))
     again = F.size(F.filter("repeated", lambda m: win.minute_in_window(m, F.lit(window.start), F.lit(window.end))))
-    return (once + again).cast("bigint")
+    return (once + again - _counted_again(F.lit(window.start), F.lit(window.end))).cast("bigint")
 
 
 def coverage_from_presence(presence: DataFrame, window: DayWindow, tolerance: float = 0.05) -> DataFrame:
@@ -68,16 +78,18 @@ def window_support_grid(presence: DataFrame, tolerance: float = 0.05) -> DataFra
     observed = F.zip_with("minutes", again, lambda bits, n: F.bit_count(bits) + n)
     expected = F.when(cal.trading_day_minutes(day) == cal.MINUTES_PER_DAY, F.array_repeat(F.lit(30), HALF_HOURS)).otherwise(
         per_half_hour(cal.trading_day_instant_minutes(day)))
-    kinds = presence.groupBy("instrument_id", observed.alias("observed"), expected.alias("expected")).agg(F.count(F.lit(1)).alias("n"))
-    sums = kinds.select("instrument_id", "n", _running(F.col("observed")).alias("o"), _running(F.col("expected")).alias("e"))
+    kinds = presence.groupBy("instrument_id", "shared", observed.alias("observed"), expected.alias("expected")).agg(F.count(F.lit(1)).alias("n"))
+    sums = kinds.select("instrument_id", "shared", "n", _running(F.col("observed")).alias("o"), _running(F.col("expected")).alias("e"))
     windows = sums.select("*", F.explode(half_hours).alias("first")).select("*", F.explode(half_hours).alias("last"))
 
     def inside(name: str) -> Column:
         until, before = F.get(name, F.col("last") + 1), F.get(name, F.col("first"))
         return until - before + F.when(F.col("first") > F.col("last"), F.get(name, F.lit(HALF_HOURS))).otherwise(0)
 
-    judged = windows.select("instrument_id", "n", "first", "last", inside("o").alias("o"), inside("e").alias("e"))
-    judged = judged.select("instrument_id", "n", (F.col("first") * 30).alias("start_minute_ct"), (F.col("last") * 30 + 29).alias("end_minute_ct"),
+    start, end = F.col("first") * 30, F.col("last") * 30 + 29
+    judged = windows.select("instrument_id", "n", start.alias("start_minute_ct"), end.alias("end_minute_ct"),
+                            (inside("o") - _counted_again(start, end)).alias("o"), inside("e").alias("e"))
+    judged = judged.select("instrument_id", "n", "start_minute_ct", "end_minute_ct",
                            *[c.alias(k) for k, c in win.coverage_columns(F.col("o"), F.col("e"), tolerance).items()])
 
     def days(condition: Column) -> Column:

@@ -134,6 +134,7 @@ PRESENT_MINUTES = _s(
     ("trading_date_ct_int", IntegerType(), False),
     ("minutes", ArrayType(IntegerType()), False),
     ("repeated", ArrayType(IntegerType()), False),
+    ("shared", ArrayType(ArrayType(IntegerType())), False),
 )
 
 APPLIED_LOADS = _s(

@@ -35,6 +35,18 @@ def test_a_bar_off_the_full_minute_fills_no_gap(spark):
     assert [tuple(r)[2:] for r in runs.collect()] == [(missing[0], missing[0], 1)]
 
 
+def test_an_instant_under_several_minutes_counts_once(spark):
+    bars = _bars(spark, [(NINE, 20250131, m) for m in (540, 541, 603, 20)] + [(NINE + 60, 20250131, 541), (NINE + 3600, 20250201, 600)])
+    rows = presence.present_minutes(bars)
+    grid = {(r.start_minute_ct, r.end_minute_ct): r for r in presence.window_support_grid(rows, 0.999).collect()}
+    for w in (win.RTH, DayWindow("A", 540, 569), DayWindow("B", 570, 29), DayWindow("C", 541, 603)):
+        want = {r.trading_date_ct_int: r for r in window_metrics.window_coverage(bars, [w], 0.999).collect()}
+        got = {r.trading_date_ct_int: r for r in presence.coverage_from_presence(rows, w, 0.999).collect()}
+        assert {d: r.observed_bar_count for d, r in got.items()} == {d: r.observed_bar_count for d, r in want.items()}
+        if w.name != "C":
+            assert grid[w.start, w.end].mean_missing_ratio == pytest.approx(sum(r.missing_ratio for r in want.values()) / 2)
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.1"])
 def test_windows_from_presence_equal_those_from_bars(spark, data_root, folder):
     bars = tables.minute_bars(spark, os.path.join(data_root, folder))
