@@ -35,7 +35,7 @@ def present_minutes(bars: DataFrame) -> DataFrame:
                                                      F.coalesce("shared", F.array().cast("array<array<int>>")).alias("shared"))
 
 
-def _counted_again(start: Column, end: Column) -> Column:
+def counted_again(start: Column, end: Column) -> Column:
     """How often a window from `start` to `end` counts an instant that it has already counted under another minute."""
     return F.aggregate("shared", F.lit(0), lambda n, minutes: n + F.greatest(
         F.size(F.filter(minutes, lambda m: win.minute_in_window(m, start, end))) - 1, F.lit(0)))
@@ -48,7 +48,7 @@ def observed_minutes(window: DayWindow) -> Column:
     masks = {h: sum(1 << k for k, hit in enumerate(bits) if hit) for h, bits in enumerate(inside)}
     once = sum((F.bit_count(F.get("minutes", F.lit(h)).bitwiseAND(F.lit(mask))) for h, mask in masks.items() if mask), F.lit(0))
     again = F.size(F.filter("repeated", lambda m: win.minute_in_window(m, F.lit(window.start), F.lit(window.end))))
-    return (once + again - _counted_again(F.lit(window.start), F.lit(window.end))).cast("bigint")
+    return (once + again - counted_again(F.lit(window.start), F.lit(window.end))).cast("bigint")
 
 
 def coverage_from_presence(presence: DataFrame, window: DayWindow, tolerance: float = 0.05) -> DataFrame:
@@ -88,7 +88,7 @@ def window_support_grid(presence: DataFrame, tolerance: float = 0.05) -> DataFra
 
     start, end = F.col("first") * 30, F.col("last") * 30 + 29
     judged = windows.select("instrument_id", "n", start.alias("start_minute_ct"), end.alias("end_minute_ct"),
-                            (inside("o") - _counted_again(start, end)).alias("o"), inside("e").alias("e"))
+                            (inside("o") - counted_again(start, end)).alias("o"), inside("e").alias("e"))
     judged = judged.select("instrument_id", "n", "start_minute_ct", "end_minute_ct",
                            *[c.alias(k) for k, c in win.coverage_columns(F.col("o"), F.col("e"), tolerance).items()])
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sessionbars.functions import windows as win
 from sessionbars.operators import analyses, bars as bar_ops, calendar as cal_ops, quality
-from sessionbars.operators import distributions, gap_search, presence, resolution, rollup, saved_windows, window_metrics as wm
+from sessionbars.operators import blocks, distributions, gap_search, presence, resolution, rollup, saved_windows, window_metrics as wm
 from sessionbars.sources import tables
 from sessionbars.sources.store import BarStore, cut_lineage, new_scratch_dir
 
@@ -198,6 +198,12 @@ def window_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return wm.window_coverage(_bars(spark, base_dir), _windows(spark, base_dir), X_TOLERANCE)
 
 
+def opening_range_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Range breaks for every length of the opening range, from derived tables that are written first."""
+    bars = _bars(spark, base_dir)
+    return blocks.opening_range_sweep(cut_lineage(blocks.block_bars(bars)), cut_lineage(presence.present_minutes(bars)), X_TOLERANCE, Y_TOLERANCE)
+
+
 def market_profile_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return distributions.market_profile_daily(_buckets(spark, base_dir))
 
