@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionbars.llm.columns import free_name
 from sessionbars.llm.native_words import normal_words, shingles
 from sessionbars.sources.store import cut_lineage
 
@@ -59,9 +60,10 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
 
 def without_test_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that hold no test item; equal texts share their fate. All columns are returned."""
-    keyed = docs.withColumn("__text", F.xxhash64(text_col))
-    hit = contained_items(keyed, items, "__text", text_col).select("__text").distinct()
-    return keyed.join(hit, "__text", "left_anti").drop("__text")
+    key = free_name(docs, "text_key")
+    keyed = docs.withColumn(key, F.xxhash64(text_col))
+    hit = contained_items(keyed, items, key, text_col).select(key).distinct()
+    return keyed.join(hit, key, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def documents_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionbars.llm.columns import free_name
 from sessionbars.llm.components import connected_components
 from sessionbars.llm.text import mix, shingle_set
 from sessionbars.sources.store import cut_lineage
@@ -182,9 +183,10 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Documents without words and rows with a null id all stay. All columns are returned.
     """
+    name = free_name(docs, "dropped_id")
     dropped = (near_duplicate_groups(docs, id_col, text_col, shingle_words, percent)
-               .where("not kept").select(F.col(id_col).alias("dropped_id")).distinct())
-    return docs.join(dropped, F.col(id_col).cast("long") == F.col("dropped_id"), "left_anti")
+               .where("not kept").select(F.col(id_col).alias(name)).distinct())
+    return docs.join(dropped, F.col(id_col).cast("long") == F.col(name), "left_anti")
 
 
 def documents_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionbars.llm.text import mix
+from sessionbars.llm.columns import free_name
 from sessionbars.sources.store import cut_lineage
 
 #: Keys of a shard, about. Each shard's cascade is built in one task.
@@ -133,10 +134,11 @@ def judge_urls(pages: DataFrame, listed: Column, rules: tuple[tuple[str, str], .
     host, path = host_and_path(F.col(url_col))
     pages = pages.withColumns({"host": host, "path": path})
     hosts = pages.select("host").distinct().select(F.col("host").alias("key"), F.coalesce(listed, F.lit(False)).alias("listed"))
-    pages = mark_listed(pages, "host", hosts, "__listed")
+    on_list = free_name(pages, "on_list")
+    pages = mark_listed(pages, "host", hosts, on_list)
     rule = longest_rule(F.col("host"), F.col("path"), rules)
-    otherwise = F.when(F.col("__listed"), "block").otherwise("allow")
-    return pages.withColumns({"rule": rule["rule"], "verdict": F.coalesce(rule["verdict"], otherwise)}).drop("__listed")
+    otherwise = F.when(F.col(on_list), "block").otherwise("allow")
+    return pages.withColumns({"rule": rule["rule"], "verdict": F.coalesce(rule["verdict"], otherwise)}).drop(on_list)
 
 
 def pages_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
