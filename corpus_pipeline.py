@@ -33,7 +33,7 @@ def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with pseudonyms in place of personal data."""
-    return pseudonyms.pseudonymise(docs, PSEUDONYM_KEY).select(*docs.columns)
+    return pseudonyms.pseudonymise(docs, PSEUDONYM_KEY, count_col=None)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -13,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionbars.llm.columns import free_name
+
 ROUNDS = 8
 #: Characters that one permutation covers; longer values take several, so that the work grows with the length only.
 BLOCK = 256
@@ -101,20 +104,52 @@ def address(key: bytes, found: str) -> str | None:
     return ".".join(map(str, Permutation(key, "ip", 2**32)(int.from_bytes(bytes(parts))).to_bytes(4)))
 
 
+@lru_cache(maxsize=1)
+def _late_days() -> list[int]:
+    """The days after the 12th of their month: written month first, they can't be taken for day first."""
+    return [n for n in range(_DAYS) if datetime.date.fromordinal(n + _FIRST_DAY).day > 12]
+
+
 def day(key: bytes, found: str) -> str | None:
-    """A date of the years 1900 to 2099, written year first or day first."""
+    """A date of the years 1900 to 2099, written year first, day first or month first.
+
+    What may be either of the last two is taken for day first. Dates that are month first for certain
+    stay so, which keeps the pseudonyms of all dates apart.
+    """
     parts = re.findall("[0-9]+", found)
     year_first = len(parts[0]) == 4
+    month_first = not year_first and int(parts[1]) > 12
+    year, month, of_month = parts if year_first else (parts[2], parts[0], parts[1]) if month_first else parts[::-1]
     try:
-        number = datetime.date(*map(int, parts if year_first else parts[::-1])).toordinal() - _FIRST_DAY
+        number = datetime.date(int(year), int(month), int(of_month)).toordinal() - _FIRST_DAY
     except ValueError:
         return None
     if not 0 <= number < _DAYS:
         return None
+    if month_first:
+        late = _late_days()
+        new = datetime.date.fromordinal(late[Permutation(key, "late day", len(late))(bisect_left(late, number))] + _FIRST_DAY)
+        return _refill(found, f"{new:%m%d}{new.year}")
     new = datetime.date.fromordinal(Permutation(key, "day", _DAYS)(number) + _FIRST_DAY)
     return _refill(found, new.strftime("%Y%m%d") if year_first else f"{new:%d%m}{new.year}")
 
 
+def _iban_rest(country: str, account: str) -> str:
+    """The two check digits of an account number: with them, the whole leaves 1 when divided by 97."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02d}"
+
+
+def iban(key: bytes, found: str) -> str | None:
+    """An international bank account number with right check digits, which the pseudonym has too; its country stays."""
+    plain = found.replace(" ", "")
+    country, account = plain[:2], plain[4:]
+    if not 11 <= len(account) <= 30 or plain[2:4] != _iban_rest(country, account):
+        return None
+    new = _block(key, "iban" + country, account)
+    left = iter(country + _iban_rest(country, new) + new)
+    return re.sub("[^ ]", lambda _: next(left), found)
+
+
 def characters(key: bytes, found: str) -> str:
     """Letters and digits become others of their kind and case; all else stays.
 
@@ -148,13 +183,14 @@ def _block(key: bytes, before: str, found: str) -> str:
 _KINDS = {
     "secret": r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?(?P<secret>[A-Za-z0-9+/_-]{16,})",
     "email": r"(?<![\w.+-])(?P<email>[A-Za-z0-9_.+-]{1,64})@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
+    "iban": r"(?<!\w)(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)",
     "ip": r"(?<![\w.])(?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![\w]|\.[0-9])",
-    "day": r"(?<![\w./-])(?P<day>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./-][0-9]{2}[./-][0-9]{4})(?![\w]|[./-][0-9])",
+    "day": r"(?<![\w./-])(?P<day>[0-9]{4}(?:-[0-9]{2}-|/[0-9]{2}/|\.[0-9]{2}\.)[0-9]{2}|[0-9]{2}[./-][0-9]{2}[./-][0-9]{4})(?![\w]|[./-][0-9])",
     "card": r"(?<![\w.])(?P<card>[0-9](?:[ -]?[0-9]){12,18})(?![\w]|\.[0-9])",
     "phone": r"(?<![\w.])(?P<phone>\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}"
              r"|\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w]|\.[0-9])",
 }
-_RULES = {"secret": characters, "email": characters, "ip": address, "day": day, "card": card, "phone": phone}
+_RULES = {"secret": characters, "email": characters, "iban": iban, "ip": address, "day": day, "card": card, "phone": phone}
 _MARK = re.compile("[0-9@=:]")
 _PHONE = re.compile(_KINDS["phone"])
 
@@ -173,14 +209,14 @@ def _readings(text: str, found: re.Match) -> Iterator[tuple[str, int]]:
     """Kind and end of what may start at a match, best first.
 
     Digits that are no card number as a whole may be one with other numbers after it, such as its
-    expiry date, or a phone number with others after it.
+    expiry date, or a phone number with others after it. An account number may have words in capitals after it.
     """
     kind = found.lastgroup
     yield kind, found.end(kind)
-    if kind == "card":
+    if kind in ("card", "iban"):
         start = found.start(kind)
         yield from ((kind, start + gap.start()) for gap in reversed([*re.finditer("[ -]", found[kind])]))
-        if phone := _PHONE.match(text, start):
+        if kind == "card" and (phone := _PHONE.match(text, start)):
             yield "phone", phone.end()
 
 
@@ -206,15 +242,16 @@ def replace_personal_data(text: str | None, key: bytes, pattern: re.Pattern) ->
     return "".join([*out, text[at:]]), count
 
 
-def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text", count_col: str = "n_replaced") -> DataFrame:
+def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text", count_col: str | None = "n_replaced") -> DataFrame:
     """Replace personal data in every text by pseudonyms of the same format.
 
-    Covers card numbers with a valid check digit, phone numbers, IPv4 addresses, dates, the local
+    Covers card and international bank account numbers with valid check digits, phone numbers, IPv4 addresses, dates, the local
     part of e-mail addresses and the values of secrets such as `token = "..."`. Under one key
     equal values get equal pseudonyms in every document, different values different ones, and no
     value keeps its form. The text around them doesn't change.
 
-    Returns all columns of docs with the new text, and count_col, the number of values replaced.
+    Returns all columns of docs with the new text, and count_col, the number of values replaced, unless it
+    is None. A column of docs with this name is replaced.
     Null and empty texts stay as they are, with a count of 0.
     """
     @F.pandas_udf("text string, n int")
@@ -223,12 +260,11 @@ def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text", count_col:
         for texts in parts:
             yield pd.DataFrame([replace_personal_data(t, key, pattern) for t in texts], columns=["text", "n"])
 
-    whole = "pseudonymised"
-    while whole in docs.columns:
-        whole += "_"
+    whole = free_name(docs, "pseudonymised")
     done = docs.withColumn(whole, replace(F.col(text_col).cast("string")))
-    return done.select(*[F.col(f"{whole}.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
-                       F.col(f"{whole}.n").alias(count_col))
+    kept = [c for c in docs.columns if count_col is None or c.lower() != count_col.lower()]
+    count = [] if count_col is None else [F.col(f"{whole}.n").alias(count_col)]
+    return done.select(*[F.col(f"{whole}.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in kept], *count)
 
 
 def documents_pseudonymised(spark: SparkSession, sf_dir: str, key: bytes = b"replace this key") -> DataFrame:

@@ -225,6 +225,40 @@ def test_long_secrets_and_cards_before_other_numbers_are_hidden():
     assert "555-0123" not in replaced("212-555-0123 2024")[0]
 
 
+def test_account_numbers_and_dates_of_any_order_are_hidden():
+    # Made-up account numbers and dates.
+    def replaced(text):
+        return pseudonyms.replace_personal_data(text, b"k", pseudonyms._pattern())
+
+    new, count = replaced("Pay DE89 3704 0044 0532 0130 00 AND GB82WEST12345698765432 now")
+    assert count == 2 and "3704" not in new and "WEST" not in new
+    found = re.fullmatch(r"Pay (DE\d\d(?: \d{4}){4} \d\d) AND (GB\d\d[A-Z]{4}\d{14}) now", new)
+    for number in found.groups():
+        plain = number.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert replaced("DE89370400440532013000")[0] == found[1].replace(" ", "")
+    for wrong in ("XX00 ABCD EFGH IJKL", "12/32/2024", "2024/13/01"):
+        assert replaced(wrong) == (wrong, 0)
+    days = [datetime.date(2024, 1, 1) + datetime.timedelta(k) for k in range(366)]
+    written = {f"{d:{f}}" for d in days for f in ("%m/%d/%Y", "%d/%m/%Y", "%Y/%m/%d", "%Y.%m.%d")}
+    new = {d: replaced(d) for d in written}
+    assert all(n == 1 and text != d for d, (text, n) in new.items()) and len({text for text, _ in new.values()}) == len(written)
+    assert int(replaced("12/25/2024")[0][3:5]) > 12
+
+
+def test_columns_with_the_names_of_helpers_stay(spark):
+    names = ["n_replaced", "dropped_id", "text_key", "on_list", "cell0", "pseudonymised", "member"]
+    docs = spark.createDataFrame([(k, f"some words of text {k} and more", "en", "s") for k in range(4)], "doc_id long, text string, lang string, source string")
+    docs = docs.select("*", *[F.lit(n).alias(n) for n in names])
+    items = spark.createDataFrame([(1, "words of text 2 and more")], "item_id long, text string")
+    for kept in (pseudonyms.pseudonymise(docs, b"k", count_col=None), near_duplicates.keep_one_of_each_group(docs),
+                 decontamination.without_test_items(docs, items), mixing.mix_corpus(docs).drop("probability", "weight")):
+        assert kept.columns == docs.columns and all(r[n] == n for r in kept.collect() for n in names)
+    judged = url_filter.judge_urls(docs.withColumn("url", F.lit("http://a.org/")), F.lit(False))
+    assert judged.columns == [*docs.columns, "url", "host", "path", "rule", "verdict"] and judged.first().on_list == "on_list"
+    assert pseudonyms.pseudonymise(docs, b"k").columns.count("n_replaced") == 1
+
+
 def test_cascade_is_exact_on_its_universe():
     keys = np.random.default_rng(6).integers(0, 2**63, 20_000, dtype=np.uint64)
     cascade = url_filter.Cascade(keys[:700], keys[700:])
@@ -244,13 +278,46 @@ def test_url_verdicts(spark):
     assert got == urls
 
 
-def test_raking_meets_its_targets():
-    mass = np.array([50.0, 20, 20, 10, 5, 0])
-    codes = [np.array([0, 0, 1, 1, 2, 2]), np.array([0, 1, 0, 1, 0, 1])]
-    targets = [np.array([0.4, 0.4, 0.2]), np.array([0.7, 0.3])]
-    fitted = mass * mixing.rake(mass, codes, targets)
-    for code, target in zip(codes, targets, strict=True):
-        assert np.allclose(np.bincount(code, weights=fitted) / fitted.sum(), target, atol=1e-4)
+def test_raking_equals_a_plain_version(spark):
+    """Weights and chances of cells against the same fitting on one dense array."""
+    rng = np.random.default_rng(3)
+    mass = rng.integers(1, 1000, (5, 4, 3)).astype(float)
+    mass[0, 1] = 0
+    cells = spark.createDataFrame([(*map(str, at), float(m)) for at, m in np.ndenumerate(mass) if m], "a string, b string, c string, mass double")
+    want = [rng.dirichlet(np.ones(n) * 5) for n in mass.shape]
+    targets = {k: spark.createDataFrame([(str(i), float(t)) for i, t in enumerate(own)], f"{k} string, target double") for k, own in zip("abc", want, strict=True)}
+    fitted = mass / mass.sum()
+    for _ in range(500):
+        for axis, own in enumerate(want):
+            others = tuple(k for k in range(3) if k != axis)
+            fitted = fitted * np.expand_dims(own / fitted.sum(axis=others), others)
+    weighted = mixing.rake(cells, targets)
+    rows = mixing.inclusion(weighted, 0.6 * mass.sum()).collect()
+    got = np.zeros(mass.shape)
+    for r in weighted.collect():
+        got[int(r.a), int(r.b), int(r.c)] = r.mass * r.weight / mass.sum()
+    assert np.allclose(got, fitted, atol=1e-5)
+    assert np.isclose(sum(r.mass * r.probability for r in rows), 0.6 * mass.sum())
+    assert any(r.probability == 1 and r.weight > 1 for r in rows)
+    own = {r.a + r.b + r.c: r.probability * r.weight for r in rows}
+    scale = [own[r.a + r.b + r.c] / r.weight for r in weighted.collect()]
+    assert np.allclose(scale, scale[0])
+
+
+def test_each_of_many_equal_sources_gets_an_equal_share(spark):
+    docs = spark.range(6000).selectExpr("id doc_id", "concat('s', id % 1000) source", "'some words of a text' text", "1 cell0", "2 __0")
+    mixed = mixing.mix_documents(docs, {"source": F.col("source")})
+    assert mixed.columns == [*docs.columns, "probability", "weight"]
+    assert mixed.where("abs(probability - 0.5) > 1e-6 or weight <> 1").count() == 0
+    assert 2800 < mixed.count() < 3200
+
+
+def test_named_targets_leave_the_rest_to_all_others(spark):
+    docs = spark.range(8000).selectExpr("id doc_id", "concat('s', id % 8) source", "'some words of a text' text")
+    mixed = mixing.mix_documents(docs, {"source": F.col("source")}, {"source": {"s1": 0.2, "absent": 0.1}})
+    chances = {r.source: r.probability for r in mixed.select("source", "probability").distinct().collect()}
+    assert np.isclose(chances["s1"], 0.5 * 8 * 0.2 / 0.9)
+    assert np.allclose([p for s, p in chances.items() if s != "s1"], 0.5 * 8 / 7 * 0.7 / 0.9)
 
 
 def test_mix_of_odd_rows(spark, texts):
