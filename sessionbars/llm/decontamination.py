@@ -53,9 +53,9 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     found = (_text_shingles(again, shingle_words).join(full, "shingle").groupBy("text_key", "item", "n")
              .agg(F.count_distinct("shingle").alias("found")).join(candidates, ["text_key", "item"], "left_semi")
              .where(100 * F.col("found") >= percent * F.col("n")))
-    return (docs.select(F.col(id_col), F.xxhash64(text_col).alias("text_key")).join(found, "text_key")
-            .join(sized.select(F.col("item_id").alias(item_id_col), "item"), "item")
-            .select(id_col, item_id_col, F.col("n").alias("item_shingles"), F.col("found").alias("found_shingles")))
+    return (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key")).join(found, "text_key")
+            .join(sized.select("item_id", "item"), "item")
+            .select(F.col("id").alias(id_col), F.col("item_id").alias(item_id_col), F.col("n").alias("item_shingles"), F.col("found").alias("found_shingles")))
 
 
 def without_test_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
