@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from sessionbars import schemas
 from sessionbars.operators import rollup, window_metrics
 from sessionbars.sources import tables
-from sessionbars.streaming import bar_streams
+from sessionbars.streaming import bar_streams, silence_alarms
 
 
 def test_rollup_stream_equals_batch_with_late_and_repeated_rows(spark, data_root, scratch_dir):
@@ -30,3 +30,34 @@ def test_rollup_stream_equals_batch_with_late_and_repeated_rows(spark, data_root
     want_s = window_metrics.session_summary_daily(bars, 0.10)
     assert got_s.select(*want_s.columns).exceptAll(want_s).count() == 0
     assert want_s.exceptAll(got_s.select(*want_s.columns)).count() == 0
+
+
+def _five_files(spark, data_root, name, folder):
+    table = tables.read_table(spark, os.path.join(data_root, "odd"), name)
+    table.repartition(5).write.parquet(folder)
+    return table
+
+
+def test_small_bar_files_are_taken_together_and_kept_once(spark, data_root, scratch_dir):
+    src, out = os.path.join(scratch_dir, "bars"), os.path.join(scratch_dir, "out")
+    bars = _five_files(spark, data_root, "minute_bars", src)
+    bar_streams.run_bar_stream(spark, src, out, {"bars_30m": rollup.rollup_30m})
+    assert os.listdir(os.path.join(out, bar_streams.STATE)) == ["batch=0"]
+    assert spark.read.parquet(os.path.join(out, bar_streams.STATE)).count() == bars.count()
+    got = bar_streams.read_derived(spark, out, "bars_30m", list(schemas.BARS_30M_COLUMNS))
+    assert got.exceptAll(rollup.rollup_30m(bars)).count() == 0
+
+
+def test_small_files_move_the_alarm_clock_once(spark, data_root, scratch_dir):
+    src = os.path.join(scratch_dir, "bars")
+    _five_files(spark, data_root, "minute_bars", src)
+    alarms = silence_alarms.SilenceAlarms(spark, os.path.join(scratch_dir, "out"))
+    assert alarms.run(src) == 0 and alarms.read("clock").count() == 1
+
+
+def test_small_record_files_are_taken_together(spark, data_root, scratch_dir):
+    src, sizes = os.path.join(scratch_dir, "records"), []
+    records = _five_files(spark, data_root, "load_rows", src)
+    (bar_streams.parquet_stream(spark, src, schemas.LOAD_ROWS).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+     .option("checkpointLocation", os.path.join(scratch_dir, "checkpoint")).trigger(availableNow=True).start().awaitTermination())
+    assert sizes == [records.count()]
