@@ -110,7 +110,7 @@ class SilenceAlarms:
         self._put("instants", step, self.read("instants").drop("step").limit(0))
         self._log_changes(step, old, new)
 
-    def run(self, source: str, max_files_per_trigger: int = 1) -> int:
+    def run(self, source: str, max_files_per_trigger: int | None = None) -> int:
         """Stream the bar files under a path until none is left; return the number of the last micro-batch."""
         stream = parquet_stream(self.spark, source, schemas.MINUTE_BARS, max_files_per_trigger)
         q = (stream.writeStream.foreachBatch(self.take).option("checkpointLocation", os.path.join(self.out_dir, "_checkpoint"))
