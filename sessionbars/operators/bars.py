@@ -13,15 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionbars.functions import calendar as cal
+from sessionbars.sources.store import input_bytes
 
 DAY_KEY = ["instrument_id", "trading_date_ct_int"]
+#: Stored bytes (some 300,000 bars) for which one task aggregates. Bars shuffle to a small part of the memory that
+#: aggregates over them take, so partitions that Spark joins by shuffled bytes would need several GB each.
+PART_BYTES = 4 * 2**20
 
 
 def distinct_bars(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Read bars as a set: exact repeated rows once, partitioned by instrument and trading day."""
     if columns is not None:
         bars = bars.select(*columns)
-    return bars.repartition(*DAY_KEY).distinct()
+    parts = max(bars.sparkSession.sparkContext.defaultParallelism, input_bytes(bars) // PART_BYTES + 1)
+    return bars.repartition(parts, *DAY_KEY).distinct()
 
 
 def session_tag_bars(bars: DataFrame) -> DataFrame:

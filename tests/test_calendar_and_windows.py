@@ -1,10 +1,14 @@
 """Calendar fields, session labels, windows, resolution choice and the missing-data policy."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from sessionbars.functions import calendar as cal
 from sessionbars.functions import windows as win
+from sessionbars.operators import bars
+from sessionbars.sources import store
 
 
 def _one(spark, expr, value, type_="bigint"):
@@ -115,3 +119,14 @@ def test_coverage_verdicts(spark, observed, expected, tol, complete, reason):
     cov = win.coverage_columns(F.col("o"), F.col("e"), tol)
     r = df.select(*[c.alias(n) for n, c in cov.items()]).first()
     assert (r.is_complete, r.reason) == (complete, reason)
+
+
+def test_daily_analyses_take_more_partitions_for_larger_tables(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "bars")
+    spark.range(20000).selectExpr("id % 3 as instrument_id", "cast(id % 400 as int) as trading_date_ct_int", "id as ts_start_utc").write.parquet(path)
+    stored = spark.read.parquet(path)
+    size = store.input_bytes(stored)
+    assert size == sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.endswith(".parquet"))
+    monkeypatch.setattr(bars, "PART_BYTES", size // 50)
+    assert bars.distinct_bars(stored).rdd.getNumPartitions() > 50
+    assert bars.distinct_bars(stored).count() == 20000
