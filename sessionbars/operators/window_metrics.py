@@ -115,8 +115,8 @@ def window_day_rows(bars: DataFrame, windows: Sequence[DayWindow], values: bool
     there are. With `values=False` only bar_count is computed, and prices aren't shuffled.
     """
     carried = _VALUES if values else {}
-    base = (distinct_bars(bars) if values else bars).select(*DAY_KEY, "ct_minute_of_day", "ts_start_utc", *carried)
-    base = base if values else base.distinct()
+    needed = [*DAY_KEY, "ct_minute_of_day", "ts_start_utc"]
+    base = distinct_bars(bars, None if values else needed).select(*needed, *carried)
     spec = F.array(*[F.struct(F.lit(w.name).alias("n"), F.lit(w.start).alias("s"), F.lit(w.end).alias("e")) for w in windows]
                    ).cast("array<struct<n:string,s:int,e:int>>")
     m = F.col("ct_minute_of_day")
