@@ -21,12 +21,15 @@ DAY_KEY = ["instrument_id", "trading_date_ct_int"]
 PART_BYTES = 4 * 2**20
 
 
+def by_day(bars: DataFrame) -> DataFrame:
+    """Deal bars out by instrument and trading day, into as many partitions as their stored size asks for."""
+    parts = max(bars.sparkSession.sparkContext.defaultParallelism, input_bytes(bars) // PART_BYTES + 1)
+    return bars.repartition(parts, *DAY_KEY)
+
+
 def distinct_bars(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Read bars as a set: exact repeated rows once, partitioned by instrument and trading day."""
-    if columns is not None:
-        bars = bars.select(*columns)
-    parts = max(bars.sparkSession.sparkContext.defaultParallelism, input_bytes(bars) // PART_BYTES + 1)
-    return bars.repartition(parts, *DAY_KEY).distinct()
+    return by_day(bars if columns is None else bars.select(*columns)).distinct()
 
 
 def session_tag_bars(bars: DataFrame) -> DataFrame:

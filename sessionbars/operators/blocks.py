@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sessionbars.functions import windows as win
 from sessionbars.operators import analyses
-from sessionbars.operators.bars import DAY_KEY
+from sessionbars.operators.bars import DAY_KEY, by_day
 from sessionbars.operators.presence import counted_again
 
 SIZES = [2**k for k in range(11)]
@@ -44,7 +44,7 @@ class Span:
 def block_bars(bars: DataFrame) -> DataFrame:
     """High, low and number of instants of every block that has a bar."""
     place = win.day_position(F.col("ct_minute_of_day"))
-    per_minute = bars.repartition(*DAY_KEY).groupBy(*DAY_KEY, place.alias("at")).agg(
+    per_minute = by_day(bars).groupBy(*DAY_KEY, place.alias("at")).agg(
         F.max("high").alias("high"), F.min("low").alias("low"), F.count_distinct("ts_start_utc").alias("n"))
     sizes = F.explode(F.array(*[F.lit(s) for s in SIZES])).alias("minutes")
     return per_minute.select("*", sizes).groupBy(*DAY_KEY, "minutes", F.floor(F.col("at") / F.col("minutes")).cast("int").alias("place")).agg(

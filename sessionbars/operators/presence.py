@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sessionbars.functions import calendar as cal
 from sessionbars.functions import windows as win
 from sessionbars.functions.windows import DayWindow
-from sessionbars.operators.bars import DAY_KEY
+from sessionbars.operators.bars import DAY_KEY, distinct_bars
 
 HALF_HOURS = 48
 
@@ -21,7 +21,7 @@ HALF_HOURS = 48
 def present_minutes(bars: DataFrame) -> DataFrame:
     """The presence row of every instrument and stored trading date, from distinct instants."""
     minute = F.col("ct_minute_of_day")
-    instants = bars.select(*DAY_KEY, "ct_minute_of_day", "ts_start_utc").repartition(*DAY_KEY).distinct()
+    instants = distinct_bars(bars, [*DAY_KEY, "ct_minute_of_day", "ts_start_utc"])
     per_minute = instants.groupBy(*DAY_KEY, "ct_minute_of_day").agg(F.count(F.lit(1)).alias("n"))
     more = F.flatten(F.collect_list(F.when(F.col("n") > 1, F.array_repeat(minute, (F.col("n") - 1).cast("int")))))
     halves = per_minute.groupBy(*DAY_KEY, F.floor(minute / 30).cast("int").alias("half")).agg(

@@ -4,11 +4,13 @@ import os
 
 import pytest
 
+from sessionbars import schemas
 from sessionbars.functions.windows import DayWindow
-from sessionbars.operators import analyses
+from sessionbars.operators import analyses, bars as bar_ops, blocks, presence
 from sessionbars.operators.blocks import Span
 from sessionbars.plans import analytics
 from sessionbars.sources import tables
+from sessionbars.sources.store import input_bytes
 
 
 def test_blocks_cover_a_window_once():
@@ -32,3 +34,14 @@ def test_sweep_equals_range_breaks_of_each_length(spark, data_root, folder):
         for r in analyses.range_break_summary(daily).collect():
             assert got[r.instrument_id, n] == (r.days_in_range, r.total_days_evaluated, r.break_up_count, r.break_down_count,
                                                r.break_either_count, r.break_both_count, r.no_break_count)
+
+
+def test_tasks_grow_in_number_with_the_stored_bars(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "bars")
+    rows = [(k % 50, 1738335600 + 60 * k, 20250131, 540, 5., 5., 5., 5., 1, 1, None) for k in range(5000)]
+    spark.createDataFrame(rows, schemas.MINUTE_BARS).write.parquet(path)
+    bars = spark.read.parquet(path)
+    monkeypatch.setattr(bar_ops, "PART_BYTES", input_bytes(bars) // 40)
+    for derived in (blocks.block_bars, presence.present_minutes):
+        assert "RepartitionByExpression [instrument_id" in (plan := derived(bars)._jdf.queryExecution().analyzed().toString())
+        assert int(plan.split("RepartitionByExpression [")[1].split("], ")[1].split()[0]) >= 40
