@@ -185,6 +185,14 @@ def test_thresholds_of_rare_languages(spark, monkeypatch):
     assert all(sum(r.kept for r in rows if r.lang == x) > 0.98 * langs.count(x) for x in ("en", "de"))
 
 
+def test_every_trusted_document_counts_for_the_threshold(spark):
+    rng = np.random.default_rng(9)
+    docs = documents(spark, ["".join(rng.choice(list("abcdefgh "), 300)) for _ in range(perplexity.LEAST_ROWS)])
+    rows = perplexity.judge_perplexity(docs, docs.select("doc_id")).collect()
+    middle, high = np.quantile([math.ceil(r.perplexity * 1000) / 1000 for r in rows], [0.5, 0.95])
+    assert {round(r.threshold, 6) for r in rows} == {round(middle + perplexity.SPREAD * (high - middle), 6)}
+
+
 def test_permutations_have_no_fixed_points():
     for size in (2, 10, 999, 1000):
         turned = [pseudonyms.Permutation(b"k", "test", size)(x) for x in range(size)]
