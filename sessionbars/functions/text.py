@@ -31,14 +31,34 @@ def strip_ws(c: Column) -> Column:
     return F.trim(c, F.lit(WHITESPACE))
 
 
+def strip_all(cells: Column) -> Column:
+    """The same for each text of an array.
+
+    Searching the long list of characters is slow, so it is left to texts with more than plain spaces at their ends.
+    """
+    def strip_rest(t: Column) -> Column:
+        is_clean = F.ascii(t).between(0x21, 0x7E) & F.ascii(F.right(t, F.lit(1))).between(0x21, 0x7E)
+        return F.when(is_clean, t).otherwise(strip_ws(t))
+
+    return F.transform(F.transform(cells, lambda t: F.trim(t)), strip_rest)
+
+
 def is_blank(c: Column) -> Column:
     return c.isNull() | (strip_ws(c) == "")
 
 
+def parse_numbers(trimmed: Column) -> Column:
+    """For each text of an array a finite DOUBLE if it matches the decimal grammar, else NULL.
+
+    Two steps, so that each text is matched and converted once.
+    """
+    values = F.transform(trimmed, lambda t: F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")))
+    return F.transform(values, lambda v: F.when(F.abs(v) != F.lit(float("inf")), v))
+
+
 def parse_number(trimmed: Column) -> Column:
-    """A finite DOUBLE from text matching the decimal grammar, else NULL."""
-    v = F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    """The same for one text."""
+    return parse_numbers(F.array(trimmed))[0]
 
 
 def parse_count(trimmed: Column) -> Column:

@@ -193,11 +193,12 @@ def checked_records(scan: DataFrame, bar_loads: DataFrame, zones: list[str]) ->
     """
     numbers = ("open", "high", "low", "close")
     counts = ("volume", "trades")
-    cells = scan.select("load_id", "line", *[F.coalesce(text.strip_ws(F.col(f"{f}_raw")), F.lit("")).alias(f"_t_{f}")
-                                             for f in FIELDS]).join(_zone_flags(bar_loads, zones), "load_id")
+    # Functions over arrays instead of a copy for each field: a longer generated method is left uncompiled by the JVM.
+    cells = scan.select("load_id", "line", text.strip_all(F.array(*[F.col(f"{f}_raw") for f in FIELDS])).alias("_t"))
+    cells = cells.select("load_id", "line", *[F.coalesce(F.col("_t")[i], F.lit("")).alias(f"_t_{f}") for i, f in enumerate(FIELDS)]
+                         ).join(_zone_flags(bar_loads, zones), "load_id")
     df = _with_times(cells, ["load_id", "line", *[f"_t_{f}" for f in FIELDS]])
-    # One function over an array instead of a copy for each field: a longer generated method is left uncompiled by the JVM.
-    parsed = F.transform(F.array(*[F.col(f"_t_{f}") for f in (*numbers, *counts)]), text.parse_number)
+    parsed = text.parse_numbers(F.array(*[F.col(f"_t_{f}") for f in (*numbers, *counts)]))
     df = df.select("load_id", "line", "kind", "local_time", "ts_utc", *[f"_t_{f}" for f in FIELDS], parsed.alias("_n"))
     df = df.select("*", *[F.col("_n")[i].alias(f) for i, f in enumerate(numbers)],
                    *[F.col("_n")[len(numbers) + i].try_cast("bigint").alias(f) for i, f in enumerate(counts)])

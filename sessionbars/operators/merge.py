@@ -57,28 +57,21 @@ def load_batches(bar_loads: DataFrame, accepted: DataFrame, outcomes: DataFrame,
         *VALUES, F.col("load_id").alias("source_import_id"))
 
 
-def _stored_keys(store: DataFrame, batches: DataFrame) -> DataFrame:
-    """The delivered keys that the store holds, with the trading months they are filed under."""
-    month = (F.col("trading_date_ct_int") / 100).cast("int")
-    return (store.select(*KEY, month.alias("_month")).join(batches.select(*KEY), KEY, "left_semi")
-            .groupBy(*KEY).agg(F.collect_set("_month").alias("_stored_months")))
-
-
 def sequenced(batches: DataFrame, store: DataFrame, policy: str | None = None) -> DataFrame:
     """Batch rows with their place in each key's delivery sequence.
 
     Adds `_present` (the key existed when the load applied), `_writes` (the load
     writes the row: a new key, or an overwrite) and `_prev` (the values the key held
-    from an earlier load's write, NULL if only the original store held it), and
-    `_stored_months`, the months where the original store files the key.
+    from an earlier load's write, NULL if only the original store held it).
     `policy` forces one policy for all loads; None uses each load's own.
     """
     pol = F.lit(policy) if policy else F.col("merge_policy")
-    df = batches.join(_stored_keys(store, batches), KEY, "left").withColumn("_policy", pol)
+    held = store.select(*KEY).distinct().withColumn("_stored", F.lit(True))
+    df = batches.join(held, KEY, "left").withColumn("_policy", pol)
     w = Window.partitionBy(*KEY).orderBy(*[F.col(c) for c in ("requested_at", "load_id")])
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_rank", F.row_number().over(w))
-    present = F.col("_stored_months").isNotNull() | (F.col("_rank") > 1)
+    present = F.col("_stored").isNotNull() | (F.col("_rank") > 1)
     df = df.withColumn("_present", present)
     df = df.withColumn("_writes", ~F.col("_present") | (F.col("_policy") == "overwrite"))
     prev = F.last(F.when(F.col("_writes"), F.struct(*VALUES)), ignorenulls=True).over(earlier)
@@ -93,22 +86,36 @@ def merge_counts(seq: DataFrame) -> DataFrame:
         F.count_if(F.col("_present") & (F.col("_policy") == "overwrite")).alias("updated"))
 
 
-def merged_store(store: DataFrame, seq: DataFrame) -> DataFrame:
-    """The store after all loads: the last write of each written key replaces its stored rows."""
+def last_writes(seq: DataFrame) -> DataFrame:
+    """The bar that each written key holds after all loads."""
     last = Window.partitionBy(*KEY).orderBy(F.col("requested_at").desc(), F.col("load_id").desc())
     writes = seq.where("_writes").withColumn("_k", F.row_number().over(last)).where(F.col("_k") == 1)
-    written = writes.select(*schemas.BAR_COLUMNS)
+    return writes.select(*schemas.BAR_COLUMNS)
+
+
+def with_written(store: DataFrame, written: DataFrame) -> DataFrame:
+    """The store with the rows of each key in `written` replaced by the row given there."""
     kept = store.join(written.select(*KEY), KEY, "left_anti")
     return kept.select(*schemas.BAR_COLUMNS).unionByName(written)
 
 
+def merged_store(store: DataFrame, seq: DataFrame) -> DataFrame:
+    """The store after all loads: the last write of each written key replaces its stored rows."""
+    return with_written(store, last_writes(seq))
+
+
+def corrections(seq: DataFrame) -> DataFrame:
+    """The rows by which overwrite loads replace what a key held."""
+    return seq.where(F.col("_present") & (F.col("_policy") == "overwrite"))
+
+
 def correction_diff(store: DataFrame, seq: DataFrame) -> DataFrame:
     """For overwrite loads, each stored row of a key they change, with old and new values.
 
     The old row is the earlier load's write when there is one, else every distinct
     originally stored row of the key.
     """
-    upd = seq.where(F.col("_present") & (F.col("_policy") == "overwrite"))
+    upd = corrections(seq)
     new = {c: F.col(c) for c in VALUES}
 
     def out(df: DataFrame, old: dict[str, Column]) -> DataFrame:

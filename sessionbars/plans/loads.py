@@ -120,7 +120,7 @@ def import_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_merged(spark: SparkSession, base_dir: str, target: BarStore, policy: str | None = None) -> None:
     """Write the bars of `base_dir` after all its loads to another store; `policy` replaces the loads' own."""
     p = LoadPlan(spark, base_dir)
-    target.overwrite("minute_bars", merge.merged_store(p.store, cut_lineage(p.sequenced(policy))))
+    target.overwrite("minute_bars", merge.with_written(p.store, cut_lineage(merge.last_writes(p.sequenced(policy)))))
 
 
 def merge_skip(spark: SparkSession, base_dir: str) -> DataFrame:
