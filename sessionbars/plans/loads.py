@@ -146,7 +146,7 @@ def merge_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def correction_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     p = LoadPlan(spark, base_dir)
-    return merge.correction_diff(p.store, p.sequenced())
+    return merge.correction_diff(p.store, cut_lineage(merge.corrections(p.sequenced())))
 
 
 def late_bar_report(spark: SparkSession, base_dir: str) -> DataFrame:

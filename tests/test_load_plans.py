@@ -44,6 +44,13 @@ def test_merging_reads_the_delivered_bars_once(spark, base):
     assert _plan(merge.sequenced(batches, plan.store)).count("Relation") == 2  # the deliveries and the store
 
 
+def test_corrections_are_compared_without_ordering_the_deliveries_again(spark, base):
+    diff = loads.correction_diff(spark, base)
+    assert "Window" not in _plan(diff)
+    assert sorted((r.load_id, r.ts_start_utc - 1736204400, r.old_open, r.new_open) for r in diff.collect()) == [
+        (2, 0, 5.0, 8.0), (2, 60, 7.0, 8.0), (2, 120, 7.0, 8.0)]
+
+
 def test_cells_of_a_record_are_trimmed_and_read_together(spark):
     cells = ["", " ", "7", " 7 ", "\t7", "7　", "  7.5\x1c ", "x y ", "é7", "-.5e1", "1e999", "nan", "7d", None]
     row = spark.createDataFrame([(cells,)], "c array<string>").select(text.strip_all("c").alias("t")).select(
