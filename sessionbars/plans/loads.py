@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sessionbars import schemas
 from sessionbars.operators import ingest, merge, revisions
 from sessionbars.sources import tables
 from sessionbars.sources.store import BarStore, cut_lineage, new_scratch_dir
@@ -137,7 +138,8 @@ def merge_overwrite(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def session_summary_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     p = LoadPlan(spark, base_dir)
-    return revisions.session_summary_revisions(p.store, cut_lineage(p.sequenced()))
+    writes = p.sequenced().where("_writes").select(*schemas.BAR_COLUMNS, "requested_at", "load_id", "_writes")
+    return revisions.session_summary_revisions(p.store, cut_lineage(writes))
 
 
 def merge_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -51,6 +51,12 @@ def test_corrections_are_compared_without_ordering_the_deliveries_again(spark, b
         (2, 0, 5.0, 8.0), (2, 60, 7.0, 8.0), (2, 120, 7.0, 8.0)]
 
 
+def test_revisions_keep_only_what_they_compare(spark, base):
+    revised = loads.session_summary_revisions(spark, base)
+    assert "_prev" not in revised._jdf.queryExecution().analyzed().toString()
+    assert [(r.change, r.old_bar_count, r.new_bar_count, r.new_open) for r in revised.where("session = 'ON'").collect()] == [("revised", 1, 4, 8.0)]
+
+
 def test_cells_of_a_record_are_trimmed_and_read_together(spark):
     cells = ["", " ", "7", " 7 ", "\t7", "7　", "  7.5\x1c ", "x y ", "é7", "-.5e1", "1e999", "nan", "7d", None]
     row = spark.createDataFrame([(cells,)], "c array<string>").select(text.strip_all("c").alias("t")).select(
