@@ -118,10 +118,7 @@ def _with_times(records: DataFrame, keep: list[str]) -> DataFrame:
     digits = t.rlike(r"^[0-9]+$")
     epoch = F.when(digits, t.try_cast("bigint"))
     df = records.select(*keep, "_tz", "_zone_ok", F.when(epoch <= text.MAX_EPOCH_SECONDS, epoch).alias("_epoch"),
-                        F.when(~digits, text.local_time_format(t)).alias("_fmt"),
-                        F.regexp_extract_all(t, F.lit("[0-9]+"), 0).alias("_tok"))
-    df = df.select(*keep, "_tz", "_zone_ok", "_epoch",
-                   text.local_time_from_parts(F.col("_fmt"), F.col("_tok")).alias("local_time"))
+                        text.local_time(t).alias("local_time"))
     local, wall, z = F.col("local_time"), F.col("_wall"), F.col("_tz")
     df = df.select("*", F.when(F.col("_zone_ok"), cal.wall_to_epoch_utc(local)).alias("_wall"))
     df = df.select("*", cal.local_seconds_to_epoch(wall, z).alias("_conv"))
@@ -193,15 +190,16 @@ def checked_records(scan: DataFrame, bar_loads: DataFrame, zones: list[str]) ->
     """
     numbers = ("open", "high", "low", "close")
     counts = ("volume", "trades")
-    # Functions over arrays instead of a copy for each field: a longer generated method is left uncompiled by the JVM.
-    cells = scan.select("load_id", "line", text.strip_all(F.array(*[F.col(f"{f}_raw") for f in FIELDS])).alias("_t"))
-    cells = cells.select("load_id", "line", *[F.coalesce(F.col("_t")[i], F.lit("")).alias(f"_t_{f}") for i, f in enumerate(FIELDS)]
-                         ).join(_zone_flags(bar_loads, zones), "load_id")
+    stripped = text.strip_each([F.coalesce(f"{f}_raw", F.lit("")) for f in FIELDS])
+    cells = scan.select("load_id", "line", *[t.alias(f"_t_{f}") for f, t in zip(FIELDS, stripped, strict=True)]
+                        ).join(_zone_flags(bar_loads, zones), "load_id")
     df = _with_times(cells, ["load_id", "line", *[f"_t_{f}" for f in FIELDS]])
-    parsed = text.parse_numbers(F.array(*[F.col(f"_t_{f}") for f in (*numbers, *counts)]))
-    df = df.select("load_id", "line", "kind", "local_time", "ts_utc", *[f"_t_{f}" for f in FIELDS], parsed.alias("_n"))
-    df = df.select("*", *[F.col("_n")[i].alias(f) for i, f in enumerate(numbers)],
-                   *[F.col("_n")[len(numbers) + i].try_cast("bigint").alias(f) for i, f in enumerate(counts)])
+    # Steps of their own: a longer generated method is left uncompiled by the JVM.
+    parsed = text.parse_each([F.col(f"_t_{f}") for f in (*numbers, *counts)])
+    df = df.select("load_id", "line", "kind", "local_time", "ts_utc", *[f"_t_{f}" for f in FIELDS],
+                   *[v.alias(f"_n_{f}") for f, v in zip((*numbers, *counts), parsed, strict=True)])
+    finite = {f: text.finite(F.col(f"_n_{f}")) for f in (*numbers, *counts)}
+    df = df.select("*", *[finite[f].alias(f) for f in numbers], *[finite[f].try_cast("bigint").alias(f) for f in counts])
     rules = [(F.col(f"_t_{f}") == "", f"missing {REASON_LABELS[f]}") for f in FIELDS]
     rules.append((F.col("kind") == "bad", "bad timestamp"))
     rules += [(F.col(f).isNull(), f"bad {REASON_LABELS[f]}") for f in (*numbers, *counts)]
@@ -285,15 +283,16 @@ def cadence_check(accepted: DataFrame) -> DataFrame:
     read off a histogram of gap values (few distinct values per load).
     """
     inst = accepted.where(F.col("ts_utc").isNotNull()).select("load_id", "ts_utc")
-    n = inst.distinct().groupBy("load_id").agg(F.count(F.lit(1)).alias("n_instants"))
     hist = consecutive_gaps(inst, "load_id").groupBy("load_id", "gap").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy("load_id").orderBy("gap")
     hist = hist.select("load_id", "gap", "_c",
                        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
                        F.sum("_c").over(Window.partitionBy("load_id")).alias("_total"))
     median = hist.where(F.col("_cum") > F.floor(F.col("_total") / 2)).groupBy("load_id").agg(
-        F.min("gap").alias("median_gap_s"))
-    out = n.join(median, "load_id", "left")
+        F.min("gap").alias("median_gap_s"), F.max("_total").alias("_gaps"))
+    # There is one gap less than there are distinct instants.
+    out = inst.select("load_id").distinct().join(median, "load_id", "left").withColumn(
+        "n_instants", F.coalesce("_gaps", F.lit(0).cast("bigint")) + 1)
     med = F.when(F.col("n_instants") >= 2, F.col("median_gap_s")).cast("bigint")
     return out.select("load_id", "n_instants", med.alias("median_gap_s"),
                       F.coalesce(med == 60, F.lit(False)).alias("passes"))

@@ -38,16 +38,20 @@ def ensure_instruments(instruments: DataFrame, bar_loads: DataFrame) -> DataFram
     return instruments.select("instrument_id", "symbol", "description", "tz_exchange").unionByName(added)
 
 
+def _successful(bar_loads: DataFrame, outcomes: DataFrame, register: DataFrame) -> DataFrame:
+    ok = outcomes.where(F.col("status") == "success").select("load_id")
+    return (bar_loads.select("load_id", "symbol", "requested_at", "merge_policy").join(ok, "load_id", "left_semi")
+            .join(register.select("symbol", "instrument_id"), "symbol"))
+
+
 def load_batches(bar_loads: DataFrame, accepted: DataFrame, outcomes: DataFrame, register: DataFrame) -> DataFrame:
     """The batch of each successful load: one row per instant (lowest line), with calendar fields.
 
     Columns: load_id, requested_at, merge_policy, the stored bar columns (with
     source_import_id = load_id).
     """
-    ok = outcomes.where(F.col("status") == "success").select("load_id")
-    loads = (bar_loads.select("load_id", "symbol", "requested_at", "merge_policy").join(ok, "load_id", "left_semi")
-             .join(register.select("symbol", "instrument_id"), "symbol"))
-    rows = accepted.where(F.col("ts_utc").isNotNull()).join(ok, "load_id", "left_semi")
+    loads = _successful(bar_loads, outcomes, register)
+    rows = accepted.where(F.col("ts_utc").isNotNull()).join(loads.select("load_id"), "load_id", "left_semi")
     first = rows.groupBy("load_id", "ts_utc").agg(*[F.min_by(c, "line").alias(c) for c in VALUES])
     b = first.join(loads, "load_id")
     return b.select(
@@ -57,6 +61,23 @@ def load_batches(bar_loads: DataFrame, accepted: DataFrame, outcomes: DataFrame,
         *VALUES, F.col("load_id").alias("source_import_id"))
 
 
+def winning_bars(bar_loads: DataFrame, accepted: DataFrame, outcomes: DataFrame, register: DataFrame, policy: str) -> DataFrame:
+    """The bar that each delivered key holds if all successful loads apply under one policy to an empty store.
+
+    Under `skip` that is the first load's, under `overwrite` the last one's, and of that load the lowest line. One
+    aggregation over the records finds it: each load is numbered, so that load and line compare as one integer.
+    """
+    order = [c if policy == "skip" else c.desc() for c in (F.col("requested_at"), F.col("load_id"))]
+    # One row per submitted file, so a global order is cheap.
+    loads = _successful(bar_loads, outcomes, register).select(
+        "load_id", "instrument_id", F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("_place"))
+    rows = accepted.where(F.col("ts_utc").isNotNull()).join(loads, "load_id").withColumn("_at", F.shiftleft("_place", 32) + F.col("line"))
+    won = rows.groupBy("instrument_id", F.col("ts_utc").alias("ts_start_utc")).agg(
+        *[F.min_by(c, "_at").alias(c) for c in VALUES], F.min_by("load_id", "_at").alias("source_import_id"))
+    return won.withColumns({"trading_date_ct_int": cal.trading_date_int("ts_start_utc"), "ct_minute_of_day": cal.ct_minute_of_day("ts_start_utc")}
+                           ).select(*schemas.BAR_COLUMNS)
+
+
 def sequenced(batches: DataFrame, store: DataFrame, policy: str | None = None) -> DataFrame:
     """Batch rows with their place in each key's delivery sequence.
 

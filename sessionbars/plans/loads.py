@@ -121,7 +121,15 @@ def import_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_merged(spark: SparkSession, base_dir: str, target: BarStore, policy: str | None = None) -> None:
     """Write the bars of `base_dir` after all its loads to another store; `policy` replaces the loads' own."""
     p = LoadPlan(spark, base_dir)
-    target.overwrite("minute_bars", merge.with_written(p.store, cut_lineage(merge.last_writes(p.sequenced(policy)))))
+    if policy is None:
+        written = merge.last_writes(p.sequenced())
+    else:
+        written = merge.winning_bars(p.bar_loads, p.checks.accepted, p.checks.outcomes, p.register, policy)
+    if policy == "skip":
+        merged = p.store.unionByName(written.join(p.store.select(*merge.KEY), merge.KEY, "left_anti"))
+    else:
+        merged = merge.with_written(p.store, cut_lineage(written))
+    target.overwrite("minute_bars", merged)
 
 
 def merge_skip(spark: SparkSession, base_dir: str) -> DataFrame:

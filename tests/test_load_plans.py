@@ -5,6 +5,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from sessionbars import schemas
 from sessionbars.functions import text
 from sessionbars.operators import merge
@@ -63,3 +65,30 @@ def test_cells_of_a_record_are_trimmed_and_read_together(spark):
         "t", text.parse_numbers("t").alias("n")).first()
     assert row.t == [c if c is None else c.strip() for c in cells]
     assert row.n == [None, None, 7.0, 7.0, 7.0, 7.0, 7.5, None, None, -5.0, None, None, None, None]
+
+
+def test_cells_of_a_row_read_like_those_of_an_array(spark):
+    rows = [("7", " 7 "), ("\t7", "-.5e1"), ("1e999", ""), ("nan", "7d"), ("x y ", "é7"), (".", "1-2"), ("5.", "+.5E-1")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    df = df.select("*", *[t.alias(f"{n}t") for n, t in zip("ab", text.strip_each([F.col("a"), F.col("b")]), strict=True)])
+    df = df.select("*", *[text.finite(v).alias(f"{n}v") for n, v in zip("ab", text.parse_each([F.col("at"), F.col("bt")]), strict=True)])
+    assert [(r.at, r.bt) for r in df.collect()] == [(a.strip(), b.strip()) for a, b in rows]
+    assert [(r.av, r.bv) for r in df.collect()] == [(7.0, 7.0), (7.0, -5.0), (None, None), (None, None), (None, None), (None, None), (5.0, 0.05)]
+
+
+def test_local_times_in_all_formats(spark):
+    good = {"2024-1-2 3:04": "2024-01-02 03:04:00", "1/2/2024\t \t3:4:5": "2024-01-02 03:04:05", "20240102  23:59:59": "2024-01-02 23:59:59",
+            "2024-02-29 0:00": "2024-02-29 00:00:00", "0001-01-01 00:00": "0001-01-01 00:00:00"}
+    bad = ["2024-02-30 1:00", "2024-01-02 24:00", "2024-01-02 1:60", "1/2/2024 1:00:60", "0000-01-01 1:00", "1/2/0000 1:00", "00000102 1:00",
+           "2024-01-02T1:00", "2024-01-02 1:00Z", "2024-01-02 1", "13/2/2024 1:00", "2024-01-02 1:00:00.5", "2024-01-02"]
+    df = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string").select(text.local_time(F.col("t")).cast("string").alias("at"))
+    assert [r.at for r in df.collect()] == [*good.values(), *[None] * len(bad)]
+
+
+@pytest.mark.parametrize("policy", ["skip", "overwrite"])
+def test_one_policy_for_all_loads_needs_no_ordered_deliveries(spark, base, policy):
+    plan = loads.LoadPlan(spark, base)
+    won = merge.winning_bars(plan.bar_loads, plan.checks.accepted, plan.checks.outcomes, plan.register, policy)
+    assert "ts_utc" not in "".join(line for line in _plan(won).splitlines() if "Window" in line)
+    nothing = plan.store.limit(0)
+    assert sorted(map(tuple, won.collect())) == sorted(map(tuple, merge.merged_store(nothing, merge.sequenced(plan.batches, nothing, policy)).collect()))
